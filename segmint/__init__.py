@@ -16,3 +16,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs and ``mapInPandas``/``applyInPandas`` functions defined here
+    then run on executors that do not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

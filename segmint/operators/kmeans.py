@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN_CHUNK = 64
+CELL_BUDGET = 2_000_000  # rows x runs x k per distance block (16 MB of doubles)
 MAX_POOL = 4096
 
 
@@ -59,36 +59,32 @@ def _step_fn(z_cols, runs_b, masks_b, centres_b, ks_b):
         sums = np.zeros((r_total, k_max, d))
         counts = np.zeros((r_total, k_max))
         wss = np.zeros((r_total, k_max))
+        clean = np.nan_to_num(centres, nan=0.0)
+        sq = np.einsum("rkd,rkd->rk", clean, clean)
+        sq = np.where(np.arange(k_max)[None, :] >= ks[:, None], np.inf, sq)
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[z_cols].to_numpy(dtype=np.float64)
             b = x.shape[0]
             x2 = x * x
-            for lo in range(0, r_total, RUN_CHUNK):
-                hi = min(r_total, lo + RUN_CHUNK)
-                m = masks[lo:hi]
-                c = np.nan_to_num(centres[lo:hi], nan=0.0)
+            chunk = max(1, min(r_total, CELL_BUDGET // max(1, b * k_max)))
+            for lo in range(0, r_total, chunk):
+                hi = min(r_total, lo + chunk)
                 r = hi - lo
-                t1 = x2 @ m.T  # b x r
-                t2 = (x @ c.reshape(r * k_max, d).T).reshape(b, r, k_max)
-                t3 = np.einsum("rkd,rkd->rk", c, c)
-                pad = np.arange(k_max)[None, :] >= ks[lo:hi][:, None]
-                t3 = np.where(pad, np.inf, t3)
-                dist = t1[:, :, None] - 2.0 * t2 + t3[None, :, :]
+                c = clean[lo:hi].reshape(r * k_max, d)
+                dist = (x2 @ masks[lo:hi].T)[:, :, None] - 2.0 * (x @ c.T).reshape(b, r, k_max)
+                dist += sq[None, lo:hi, :]
                 lab = np.argmin(dist, axis=2)  # first minimum: ties go to the lower segment
-                best = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-                best = np.maximum(best, 0.0)
-                flat = (np.arange(r)[None, :] * k_max + lab).ravel()
-                counts[lo:hi] += np.bincount(flat, minlength=r * k_max).reshape(r, k_max)
-                wss[lo:hi] += np.bincount(flat, weights=best.ravel(), minlength=r * k_max).reshape(
-                    r, k_max
-                )
-                rows_rep = np.repeat(np.arange(b), r)
-                for f in range(d):
-                    sums[lo:hi, :, f] += np.bincount(
-                        flat, weights=x[rows_rep, f], minlength=r * k_max
-                    ).reshape(r, k_max)
+                best = np.maximum(np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0], 0.0)
+                cell = np.arange(r)[None, :] * k_max + lab  # b x r
+                counts[lo:hi] += np.bincount(cell.ravel(), minlength=r * k_max).reshape(r, k_max)
+                wss[lo:hi] += np.bincount(
+                    cell.ravel(), weights=best.ravel(), minlength=r * k_max
+                ).reshape(r, k_max)
+                onehot = np.zeros((r * k_max, b))
+                onehot[cell.ravel(), np.repeat(np.arange(b), r)] = 1.0
+                sums[lo:hi] += (onehot @ x).reshape(r, k_max, d)
         nz = np.nonzero(counts > 0)
         if len(nz[0]) == 0:
             return
@@ -269,3 +265,42 @@ def label(points: DataFrame, z_cols, centres, ids, keep=("customer_id",)) -> Dat
     return points.select(
         *keep, near["segment"].alias("segment"), F.sqrt(near["d2"]).alias("distance")
     )
+
+
+EXPRESSION_CENTRES = 16
+
+
+def label_many(points: DataFrame, z_cols, centres, ids=None, key: str = "customer_id") -> DataFrame:
+    """Nearest centre per row for many centres (vectorised in Arrow batches).
+
+    Column expressions grow with k x d and stop compiling well beyond a few
+    dozen centres; here the centres (bounded by the caller's k) are broadcast
+    and each batch is labelled with one matrix product.  Ties go to the
+    centre listed first.
+    """
+    centres = np.asarray(centres, dtype=np.float64)
+    ids = np.asarray(list(range(len(centres))) if ids is None else list(ids), dtype=np.int64)
+    if len(centres) <= EXPRESSION_CENTRES:
+        return label(points, z_cols, centres, ids.tolist(), keep=(key,))
+    sc = points.sparkSession.sparkContext
+    cb = sc.broadcast((centres, ids))
+    cols = list(z_cols)
+
+    def assign(batches):
+        c, seg = cb.value
+        csq = (c * c).sum(axis=1)
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + csq[None, :]
+            j = np.argmin(d2, axis=1)
+            best = np.maximum(d2[np.arange(len(x)), j], 0.0)
+            yield pd.DataFrame({key: pdf[key], "segment": seg[j].astype(np.int32), "distance": np.sqrt(best)})
+
+    schema = T.StructType(
+        [
+            T.StructField(key, T.StringType()),
+            T.StructField("segment", T.IntegerType()),
+            T.StructField("distance", T.DoubleType()),
+        ]
+    )
+    return points.select(key, *cols).mapInPandas(assign, schema)

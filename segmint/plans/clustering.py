@@ -273,7 +273,7 @@ def hierarchical_segments(spark: SparkSession, data_dir: str, k: int = 5, micro:
     """Average-linkage grouping cut at k segments, built on micro-clusters; per-customer labels."""
     points = _points(features_table(spark, data_dir))
     centres, groups, _ = hierarchical_fit(points, k, micro, seed)
-    micro_label = km.nearest(Z, centres)["segment"]
-    group_of = F.create_map(*[x for i, g in enumerate(groups) for x in (F.lit(i), F.lit(int(g)))])
-    labelled = points.select("customer_id", group_of[micro_label].alias("segment"))
-    return number_by_size(labelled).select("customer_id", "segment")
+    # Each micro-cluster centre carries the id of its group, so labelling by
+    # nearest micro-centre gives the group directly.
+    labelled = km.label_many(points, Z, centres, groups)
+    return number_by_size(labelled.select("customer_id", "segment")).select("customer_id", "segment")
