@@ -201,6 +201,14 @@ def random_starts(
     return runs
 
 
+def converge(points: DataFrame, z_cols, runs: list[Run], max_iter: int = 200) -> list[Run]:
+    """Continue the given runs together until each reaches a fixed point."""
+    for r in runs:
+        r.converged = False
+        r.iterations = 0
+    return run_lloyd(points, z_cols, runs, max_iter=max_iter)
+
+
 def best_run(runs: list[Run]) -> Run:
     """Lowest WSS among runs without empty segments (any run if none qualifies)."""
     full = [r for r in runs if r.sizes is not None and np.all(r.sizes > 0)]
@@ -304,3 +312,33 @@ def label_many(points: DataFrame, z_cols, centres, ids=None, key: str = "custome
         ]
     )
     return points.select(key, *cols).mapInPandas(assign, schema)
+
+
+def label_sets(points: DataFrame, z_cols, fits, names, keep=("customer_id",)) -> DataFrame:
+    """Labels under several fits in one pass; ``fits`` holds (mask, k x d centres).
+
+    Masked features are ignored by their fit.  Ties go to the lower segment.
+    Output: ``keep`` columns, the z columns and one int label column per name.
+    """
+    cols = list(z_cols)
+    sc = points.sparkSession.sparkContext
+    packed = [(np.asarray(m, dtype=np.float64), np.asarray(c, dtype=np.float64)) for m, c in fits]
+    fb = sc.broadcast(packed)
+    keep = list(keep)
+
+    def assign(batches):
+        sets = fb.value
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            out = pdf[keep + cols].copy()
+            for name, (mask, c) in zip(names, sets):
+                xm = x * mask[None, :]
+                cm = c * mask[None, :]
+                d2 = (xm * xm).sum(axis=1)[:, None] - 2.0 * (xm @ cm.T) + (cm * cm).sum(axis=1)[None, :]
+                out[name] = np.argmin(d2, axis=1).astype(np.int32)
+            yield out
+
+    fields = [f for f in points.schema.fields if f.name in keep + cols]
+    fields = [points.schema[c] for c in keep + cols]
+    schema = T.StructType(fields + [T.StructField(n, T.IntegerType()) for n in names])
+    return points.select(*keep, *cols).mapInPandas(assign, schema)

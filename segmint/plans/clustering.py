@@ -41,13 +41,23 @@ def _check_k(points: DataFrame, z_cols, k: int) -> None:
         raise ValueError(f"k = {k} is above the number of distinct points")
 
 
-def fit_multistart(points: DataFrame, k: int, starts: int, seed: int, z_cols=Z, mask=None, max_iter=100):
-    """Best of ``starts`` random starts, refined to a fixed point; returns (centres, wss)."""
+BATCH_ITERATIONS = 30
+
+
+def fit_multistart(
+    points: DataFrame, k: int, starts: int, seed: int, z_cols=Z, mask=None, max_iter=BATCH_ITERATIONS
+):
+    """Best of ``starts`` random starts, refined to a fixed point; returns the centres.
+
+    All starts advance together for at most ``max_iter`` Lloyd steps (WSS
+    never rises along the way); the run with the lowest WSS is then iterated
+    on its own until no customer changes segment.
+    """
     _check_k(points, z_cols, k)
     pool = km.candidate_pool(points, z_cols, seed)
     runs = km.random_starts(pool, k, starts, seed, mask)
     km.run_lloyd(points, z_cols, runs, max_iter=max_iter)
-    best = km.best_run(runs)
+    best = km.converge(points, z_cols, [km.best_run(runs)])[0]
     centres, _ = km.refine(points, z_cols, best.centres, range(k))
     return centres
 
@@ -115,12 +125,14 @@ def wss_curve(spark: SparkSession, data_dir: str, k_max: int = 10, starts: int =
     runs = []
     for k in range(1, min(k_max, distinct) + 1):
         runs += km.random_starts(pool, k, starts, seed + k, first_run=len(runs))
-    km.run_lloyd(points, Z, runs)
-    best = {}
-    for r in runs:
-        if r.sizes is not None and np.all(r.sizes > 0):
-            best[r.k] = min(best.get(r.k, float("inf")), r.wss)
-    rows = [(k, float(best[k])) for k in sorted(best)]
+    km.run_lloyd(points, Z, runs, max_iter=BATCH_ITERATIONS)
+    rows = []
+    ks = sorted({r.k for r in runs})
+    bests = km.converge(points, Z, [km.best_run([r for r in runs if r.k == k]) for k in ks])
+    for k, best in zip(ks, bests):
+        centres = best.centres
+        d2 = F.least(*[km.squared_distance(Z, c) for c in centres]) if k > 1 else km.squared_distance(Z, centres[0])
+        rows.append((k, float(points.agg(F.sum(d2)).first()[0])))
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("wss", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
