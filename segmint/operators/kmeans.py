@@ -315,14 +315,24 @@ def label_many(points: DataFrame, z_cols, centres, ids=None, key: str = "custome
 
 
 def label_sets(points: DataFrame, z_cols, fits, names, keep=("customer_id",)) -> DataFrame:
-    """Labels under several fits in one pass; ``fits`` holds (mask, k x d centres).
+    """Labels under several fits in one pass; ``fits`` holds (mask, centres[, group_of]).
+
+    With ``group_of`` a row takes the group of its nearest centre (used for
+    micro-clusters merged into segments).
 
     Masked features are ignored by their fit.  Ties go to the lower segment.
     Output: ``keep`` columns, the z columns and one int label column per name.
     """
     cols = list(z_cols)
     sc = points.sparkSession.sparkContext
-    packed = [(np.asarray(m, dtype=np.float64), np.asarray(c, dtype=np.float64)) for m, c in fits]
+    packed = [
+        (
+            np.asarray(f[0], dtype=np.float64),
+            np.asarray(f[1], dtype=np.float64),
+            None if len(f) < 3 or f[2] is None else np.asarray(f[2], dtype=np.int64),
+        )
+        for f in fits
+    ]
     fb = sc.broadcast(packed)
     keep = list(keep)
 
@@ -330,13 +340,16 @@ def label_sets(points: DataFrame, z_cols, fits, names, keep=("customer_id",)) ->
         sets = fb.value
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=np.float64)
-            out = pdf[keep + cols].copy()
-            for name, (mask, c) in zip(names, sets):
+            labels = {}
+            for name, (mask, c, group_of) in zip(names, sets):
                 xm = x * mask[None, :]
                 cm = c * mask[None, :]
                 d2 = (xm * xm).sum(axis=1)[:, None] - 2.0 * (xm @ cm.T) + (cm * cm).sum(axis=1)[None, :]
-                out[name] = np.argmin(d2, axis=1).astype(np.int32)
-            yield out
+                j = np.argmin(d2, axis=1)
+                labels[name] = (j if group_of is None else group_of[j]).astype(np.int32)
+            yield pd.concat(
+                [pdf[keep + cols].reset_index(drop=True), pd.DataFrame(labels)], axis=1
+            )
 
     fields = [f for f in points.schema.fields if f.name in keep + cols]
     fields = [points.schema[c] for c in keep + cols]
