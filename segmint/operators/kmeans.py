@@ -241,30 +241,20 @@ def nearest(z_cols, centres, ids=None) -> Column:
 
 
 def refine(points: DataFrame, z_cols, centres: np.ndarray, ids, max_rounds: int = 100):
-    """Lloyd iterations with built-in expressions until no customer changes segment.
+    """Lloyd rounds from ``centres`` until no customer changes segment (at most ``max_rounds``).
 
-    Returns (centres, rounds); the centres are the means of the final members.
-    A segment that empties keeps its last centre.  Each round is a single
-    aggregation that forms the new means and, in the same pass, counts the
-    customers whose label differs from the previous round's.
+    Returns (centres, rounds); the centres are the means of the final members,
+    a segment that empties keeps its last centre and ties go to the lower
+    segment id.  Rounds run through the batched step with the centres
+    broadcast, so no code is regenerated per round.
     """
-    centres = np.array(centres, dtype=np.float64)
-    ids = list(ids)
-    pos = {s: i for i, s in enumerate(ids)}
-    prev = None
-    for rounds in range(1, max_rounds + 1):
-        cur = nearest(z_cols, centres, ids)["segment"]
-        aggs = [F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in z_cols]]
-        if prev is not None:
-            aggs.append(F.count_if(cur != nearest(z_cols, prev, ids)["segment"]).alias("_changed"))
-        rows = points.groupBy(cur.alias("_seg")).agg(*aggs).collect()
-        if prev is not None and sum(r["_changed"] for r in rows) == 0:
-            return centres, rounds
-        new = centres.copy()
-        for row in rows:
-            new[pos[row["_seg"]]] = [row[c] for c in z_cols]
-        prev, centres = centres, new
-    return centres, max_rounds
+    order = np.argsort(np.asarray(list(ids)))
+    centres = np.asarray(centres, dtype=np.float64)[order]
+    run = Run(run=0, k=len(centres), mask=np.ones(len(z_cols)), centres=centres.copy())
+    run_lloyd(points, z_cols, [run], max_iter=max_rounds, tol=1e-12)
+    back = np.empty_like(run.centres)
+    back[order] = run.centres
+    return back, run.iterations
 
 
 def label(points: DataFrame, z_cols, centres, ids, keep=("customer_id",)) -> DataFrame:
