@@ -1,9 +1,9 @@
 """Segment reports over the enriched ledger.
 
-Every job takes ``(spark, data_dir)`` plus the study's parameters: ``run_id``
+Every job takes ``(spark, data_dir)`` plus two parameters: ``run_id``
 (default: the run with the latest ``assigned_at``) and ``exclude`` (segments
-hidden from the output, default 3 and 4, which the study considered too small
-to chart).  Exclusion always happens after every total and denominator is
+hidden from the output, default 3 and 4, the two small segments of the
+standard five-segment run).  Exclusion always happens after every total and denominator is
 computed, so hiding a segment never changes the others' numbers.
 """
 

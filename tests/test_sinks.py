@@ -18,6 +18,7 @@ def _row(cid, period, margin, file, row, loaded):
 
 
 def _deliveries(spark):
+    # Made-up deliveries for the test: repeats, a late original and a correction.
     p1, p2 = dt.date(2016, 10, 1), dt.date(2016, 11, 1)
     t0 = dt.datetime(2016, 11, 5)
     rows = [
