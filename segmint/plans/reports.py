@@ -241,6 +241,11 @@ def status_transitions(spark, data_dir, run_id=None) -> DataFrame:
     return churn_ops.status_transitions(_e(spark, data_dir, run_id))
 
 
+def status_by_month(spark, data_dir, run_id=None) -> DataFrame:
+    """Each customer's status month by month, one column per month (the wide form)."""
+    return churn_ops.status_by_month(_e(spark, data_dir, run_id))
+
+
 def monthly_active_customers(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE):
     """Active, inactive and undetermined customers per segment and month."""
     return monthly_active_customers_of(_e(spark, data_dir, run_id), exclude)
