@@ -382,6 +382,29 @@ e AS (
   FROM e0)""",
 )
 
+# Band 1..4 of an active customer's ticket by the exact quartiles of its
+# segment and month; churn counted per (segment, band of the earlier month).
+CHURN_BY_TICKET_BAND_SQL = "SELECT * FROM (" + _transition_sql(
+    ["segment", "band"],
+    "Ativo",
+    "Inativo",
+    "active_base",
+    "churned",
+    "churn_pct",
+    source=ENRICHED_CTE.replace("\ne AS (", "\ne0 AS (")
+    + """,
+q AS (
+  SELECT segment, period, quantile_cont(avg_ticket, 0.25) AS q1,
+         quantile_cont(avg_ticket, 0.5) AS med, quantile_cont(avg_ticket, 0.75) AS q3
+  FROM e0 WHERE status = 'Ativo' AND avg_ticket IS NOT NULL GROUP BY segment, period),
+e AS (
+  SELECT e0.*,
+         CASE WHEN e0.status = 'Ativo' AND e0.avg_ticket IS NOT NULL THEN
+           CASE WHEN e0.avg_ticket <= q.q1 THEN 1 WHEN e0.avg_ticket <= q.med THEN 2
+                WHEN e0.avg_ticket <= q.q3 THEN 3 ELSE 4 END END AS band
+  FROM e0 LEFT JOIN q ON q.segment = e0.segment AND q.period = e0.period)""",
+) + ") WHERE band IS NOT NULL"
+
 _CHURN_ROWS = _transition_sql(
     ["segment"], "Ativo", "Inativo", "active_base", "churned", "churn_pct", exclude=False
 )

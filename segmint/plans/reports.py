@@ -134,6 +134,36 @@ def ticket_profile_of(e: DataFrame, exclude=DEFAULT_EXCLUDE) -> DataFrame:
     )
 
 
+def ticket_band_churn_of(e: DataFrame, exclude=DEFAULT_EXCLUDE) -> DataFrame:
+    """Churn per segment and ticket band of the earlier month.
+
+    A customer active in month t-1 with an average ticket falls in band 1..4
+    by the exact quartiles of the tickets of that segment's active customers
+    in t-1: band 1 up to q1, 2 up to the median, 3 up to q3, 4 above (upper
+    bounds inclusive).  Active rows without a ticket (missing volume) and
+    inactive rows fall in no band.  Every (segment, band) gets every month
+    after the first; excluded segments are hidden after counting.
+    """
+    # Both the quartiles and the transitions read this narrow table, so the
+    # resolved ledger is computed once.
+    slim = e.select("customer_id", "segment", "period", "status", "avg_ticket").checkpoint()
+    has_ticket = (F.col("status") == ACTIVE) & F.col("avg_ticket").isNotNull()
+    quartiles = six_number_summary(
+        slim.where(has_ticket), ["segment", "period"], "avg_ticket", checkpoint_input=False
+    ).select("segment", "period", "q1", "median", "q3")
+    t = F.col("avg_ticket")
+    band = F.when(
+        has_ticket,
+        F.when(t <= F.col("q1"), 1).when(t <= F.col("median"), 2).when(t <= F.col("q3"), 3).otherwise(4),
+    )
+    banded = slim.join(quartiles, ["segment", "period"], "left").withColumn("band", band)
+    return (
+        churn_ops.churn_by(banded, ["segment", "band"])
+        .where(F.col("band").isNotNull() & not_in("segment", exclude))
+        .select("segment", "band", "period", "active_base", "churned", "churn_pct")
+    )
+
+
 def city_mix_of(e: DataFrame, exclude=DEFAULT_EXCLUDE, min_pct: float = 1.0) -> DataFrame:
     # Reduce to distinct (customer, segment, raw city) first, so the Unicode
     # normalisation runs once per customer and spelling, not once per month.
@@ -261,6 +291,11 @@ def channel_churn(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE):
     return channel_churn_of(_e(spark, data_dir, run_id), exclude)
 
 
+def churn_by_ticket_band(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE):
+    """Monthly churn per segment and quartile band of the previous month's average ticket."""
+    return ticket_band_churn_of(_e(spark, data_dir, run_id), exclude)
+
+
 def cohort_churn(spark, data_dir, run_id=None):
     """Monthly churn per sign-up cohort (calendar month of the earliest sign-up date)."""
     return cohort_churn_of(_e(spark, data_dir, run_id))

@@ -33,6 +33,7 @@ CASES = {
     "reactivations": (reports.reactivations, R.REACTIVATIONS_SQL),
     "channel_churn": (reports.channel_churn, R.CHANNEL_CHURN_SQL),
     "cohort_churn": (reports.cohort_churn, R.COHORT_CHURN_SQL),
+    "churn_by_ticket_band": (reports.churn_by_ticket_band, R.CHURN_BY_TICKET_BAND_SQL),
     "mean_lifetime": (reports.mean_lifetime, R.MEAN_LIFETIME_SQL),
     "monthly_profit_per_active": (reports.monthly_profit_per_active, R.MONTHLY_PROFIT_PER_ACTIVE_SQL),
     "mean_profit_per_active": (reports.mean_profit_per_active, R.MEAN_PROFIT_PER_ACTIVE_SQL),
