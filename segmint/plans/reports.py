@@ -19,6 +19,7 @@ from segmint.operators.mix import attribute_mix, top_values
 from segmint.operators.quantiles import six_number_summary
 from segmint.plans.enrich import enriched_ledger
 from segmint.schema import ACTIVE
+from segmint.sources.workspace import written_copy
 
 DEFAULT_EXCLUDE = (3, 4)
 
@@ -146,10 +147,10 @@ def ticket_band_churn_of(e: DataFrame, exclude=DEFAULT_EXCLUDE) -> DataFrame:
     """
     # Both the quartiles and the transitions read this narrow table, so the
     # resolved ledger is computed once.
-    slim = e.select("customer_id", "segment", "period", "status", "avg_ticket").checkpoint()
+    slim = written_copy(e.select("customer_id", "segment", "period", "status", "avg_ticket"))
     has_ticket = (F.col("status") == ACTIVE) & F.col("avg_ticket").isNotNull()
     quartiles = six_number_summary(
-        slim.where(has_ticket), ["segment", "period"], "avg_ticket", checkpoint_input=False
+        slim.where(has_ticket), ["segment", "period"], "avg_ticket", write_input=False
     ).select("segment", "period", "q1", "median", "q3")
     t = F.col("avg_ticket")
     band = F.when(

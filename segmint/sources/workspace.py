@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +47,15 @@ def materialize(df: DataFrame, spark: SparkSession, path: str, partition_by=None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def written_copy(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    For intermediate tables read by several passes of one job: the input is
+    computed once, and a lost executor recovers from the files.  Each call
+    writes a new folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/segmint/intermediate/{uuid.uuid4().hex}"
+    return materialize(df, spark, path)
