@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from segmint.schema import LEDGER_SCHEMA
 from segmint.sources.ledger import current_ledger
-from segmint.sources.sinks import overwrite_partitions, upsert_current_ledger
+from segmint.sources.sinks import (
+    MIN_BUCKETS,
+    ROWS_PER_BUCKET,
+    buckets_for_rows,
+    overwrite_partitions,
+    table_buckets,
+    upsert_current_ledger,
+)
 
 
 def _row(cid, period, margin, file, row, loaded):
@@ -61,3 +68,25 @@ def test_partition_overwrite_leaves_other_months(spark):
     after = {f: os.stat(os.path.join(other, f)).st_mtime_ns for f in os.listdir(other)}
     assert before == after
     assert spark.read.parquet(path).count() == 2
+
+
+def test_bucket_count_grows_with_rows():
+    assert buckets_for_rows(0) == MIN_BUCKETS
+    assert buckets_for_rows(MIN_BUCKETS * ROWS_PER_BUCKET) == MIN_BUCKETS
+    assert buckets_for_rows(MIN_BUCKETS * ROWS_PER_BUCKET + 1) == 2 * MIN_BUCKETS
+    assert buckets_for_rows(100 * MIN_BUCKETS * ROWS_PER_BUCKET) == 128 * MIN_BUCKETS
+
+
+def test_table_keeps_its_bucket_count(spark):
+    d = _deliveries(spark)
+    expected = _rows(current_ledger(d))
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
+    assert table_buckets(spark, path) is None
+    upsert_current_ledger(spark, d.where(F.col("source_file") == "a.xlsx"), path, buckets=4)
+    assert table_buckets(spark, path) == 4
+    # A later upsert asking for another count still writes into the stored layout.
+    out = upsert_current_ledger(spark, d, path, buckets=64)
+    assert table_buckets(spark, path) == 4
+    assert _rows(out) == expected
+    assert out.select("bucket").distinct().where(F.col("bucket") >= 4).count() == 0
+    assert "buckets" not in out.columns
