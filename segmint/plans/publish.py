@@ -56,6 +56,7 @@ def report_set(e: DataFrame, exclude=rp.DEFAULT_EXCLUDE) -> dict[str, DataFrame]
         "reactivations": rp.reactivations_of(e, exclude),
         "channel_churn": rp.channel_churn_of(e, exclude),
         "cohort_churn": rp.cohort_churn_of(e),
+        "churn_by_ticket_band": rp.ticket_band_churn_of(e, exclude),
         "ticket_profile_by_segment": rp.ticket_profile_of(e, exclude),
     }
 
