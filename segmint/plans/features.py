@@ -18,7 +18,7 @@ from segmint.operators.quantiles import approx_summary, six_number_summary
 from segmint.schema import LEDGER_SCHEMA, MEASURES, TOTAL_COLUMNS, Z_COLUMNS
 from segmint.sources import tables
 from segmint.sources.ledger import current_ledger
-from segmint.sources.workspace import materialize, table_location
+from segmint.sources.workspace import materialize, table_location, written_copy
 
 SUMMARY_COLUMNS = ["column", "min", "q1", "median", "mean", "q3", "max", "missing"]
 
@@ -59,8 +59,12 @@ def customer_totals(spark: SparkSession, data_dir: str, skip_nulls: bool = False
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standardized features as a lazy plan (no write)."""
-    return standardize(customer_totals(spark, data_dir))
+    """The standardized features.
+
+    The column statistics and the z-scores are two passes over the totals, so
+    the totals are written once first and the ledger is resolved only once.
+    """
+    return standardize(written_copy(customer_totals(spark, data_dir)))
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
