@@ -98,21 +98,26 @@ def _missing(df: DataFrame, columns) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, columns, approximate: bool = False) -> DataFrame:
-    """min, q1, median, mean, q3, max and missing per numeric column (as doubles)."""
-    summary = approx_summary if approximate else six_number_summary
-    stats = summary(_long(df, columns), ["column"], "value")
+    """min, q1, median, mean, q3, max and missing per numeric column (as doubles).
+
+    ``df`` is read by several passes; give a written table or a plain scan.
+    """
+    if approximate:
+        stats = approx_summary(_long(df, columns), ["column"], "value")
+    else:
+        stats = six_number_summary(_long(df, columns), ["column"], "value", write_input=False)
     out = _missing(df, columns).join(stats, "column", "left")
     return out.select(*SUMMARY_COLUMNS)
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-number summary and missing count of every per-customer total."""
-    return profile_columns(customer_totals(spark, data_dir), TOTAL_COLUMNS)
+    return profile_columns(written_copy(customer_totals(spark, data_dir)), TOTAL_COLUMNS)
 
 
 def approx_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """As profile_numeric with sketch quartiles, for inputs too large to rank exactly."""
-    return profile_columns(customer_totals(spark, data_dir), TOTAL_COLUMNS, approximate=True)
+    return profile_columns(written_copy(customer_totals(spark, data_dir)), TOTAL_COLUMNS, approximate=True)
 
 
 def _kind(dtype) -> str:
@@ -144,7 +149,11 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = {f.name: _kind(f.dataType) for f in fields}
     measurable = [f for f in fields if kinds[f.name] != "text"]
     numbers = raw.select(*[_as_number(f.name, f.dataType).alias(f.name) for f in measurable])
-    stats = six_number_summary(_long(numbers, [f.name for f in measurable]), ["column"], "value")
+    # The input is a plain scan: re-reading it is cheaper than writing an
+    # exploded copy of every measurable column.
+    stats = six_number_summary(
+        _long(numbers, [f.name for f in measurable]), ["column"], "value", write_input=False
+    )
     counts = raw.agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in ordered]
     )
