@@ -227,14 +227,21 @@ def mean_profit_per_active(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE
     return mean_profit_per_active_of(_e(spark, data_dir, run_id), exclude)
 
 
+def _written_slice(spark, data_dir, run_id, columns) -> DataFrame:
+    """The enriched ledger's ``columns`` written once, for jobs that aggregate it several ways."""
+    return written_copy(_e(spark, data_dir, run_id).select(*columns))
+
+
 def customer_value_by_segment(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE):
     """Mean profit per active customer times mean lifetime, per segment."""
-    return customer_value_of(_e(spark, data_dir, run_id), exclude)
+    e = _written_slice(spark, data_dir, run_id, ["customer_id", "segment", "period", "status", "margin"])
+    return customer_value_of(e, exclude)
 
 
 def segment_profitability_summary(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE):
     """Size, revenue and margin share, mean churn and profit per active customer."""
-    return profitability_summary_of(_e(spark, data_dir, run_id), exclude)
+    columns = ["customer_id", "segment", "period", "status", "total_revenue", "total_cost", "margin"]
+    return profitability_summary_of(_written_slice(spark, data_dir, run_id, columns), exclude)
 
 
 def category_mix(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE, min_pct=5.0):
