@@ -315,22 +315,19 @@ def ticket_profile_by_segment(spark, data_dir, run_id=None, exclude=DEFAULT_EXCL
 
 
 def approx_segment_sizes(spark, data_dir, run_id=None, lg_config_k: int = 16):
-    """Distinct customers per segment and month from mergeable HLL sketches.
+    """Distinct customers per segment and month, and over all months, from HLL sketches.
 
-    Monthly sketches are kept and unioned into the all-months row, which is how
-    sketches from separate months or deliveries combine without a rescan.
+    One rollup over (segment, period) builds both levels in a single pass:
+    sketches are mergeable, so partial aggregation combines them across
+    partitions, months and deliveries without counting any customer twice.
+    The all-months row has a NULL period.
     """
     e = _e(spark, data_dir, run_id)
-    monthly = e.groupBy("segment", "period").agg(
-        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch")
+    sketches = e.rollup("segment", "period").agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"),
+        F.grouping_id().alias("_level"),
     )
-    overall = monthly.groupBy("segment").agg(F.hll_union_agg("sketch").alias("sketch"))
-    per_month = monthly.select(
+    # Level 0: segment and month; level 1: segment over all months; 3: grand total.
+    return sketches.where(F.col("_level") < 3).select(
         "segment", "period", F.hll_sketch_estimate("sketch").cast("bigint").alias("customers")
     )
-    all_months = overall.select(
-        "segment",
-        F.lit(None).cast("date").alias("period"),
-        F.hll_sketch_estimate("sketch").cast("bigint").alias("customers"),
-    )
-    return per_month.unionByName(all_months)
