@@ -33,7 +33,7 @@ MARKER = "_PUBLISHED"
 
 
 def report_set(e: DataFrame, exclude=rp.DEFAULT_EXCLUDE) -> dict[str, DataFrame]:
-    """Every segment report over the enriched ledger ``e``."""
+    """Every segment report over the enriched ledger ``e``, a written table."""
     return {
         "segment_sizes": rp.segment_sizes_of(e),
         "monthly_financials": fin.monthly_financials(e, exclude),
@@ -51,7 +51,7 @@ def report_set(e: DataFrame, exclude=rp.DEFAULT_EXCLUDE) -> dict[str, DataFrame]
         "channel_mix": attribute_mix(e, "channel", exclude, None, nulls_first=True),
         "city_mix": rp.city_mix_of(e, exclude),
         "top_categories_per_segment": top_values(e, "category_group", 3, exclude),
-        "status_transitions": churn_ops.status_transitions(e),
+        "status_transitions": churn_ops.status_transitions(e, write_input=False),
         "monthly_active_customers": rp.monthly_active_customers_of(e, exclude),
         "reactivations": rp.reactivations_of(e, exclude),
         "channel_churn": rp.channel_churn_of(e, exclude),
