@@ -179,13 +179,13 @@ def run_labels_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("segment").alias("_hi"),
     )
     ids = assignments.select("run_id", "customer_id").distinct()
-    known = ids.join(ledger_ids, "customer_id", "left_semi").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("_known")
+    # One left join against the distinct ledger ids gives both counts.
+    in_ledger = ledger_ids.select("customer_id", F.lit(True).alias("_in_ledger"))
+    coverage = ids.join(in_ledger, "customer_id", "left").groupBy("run_id").agg(
+        F.count_if(F.col("_in_ledger").isNotNull()).alias("_known"),
+        F.count_if(F.col("_in_ledger").isNull()).alias("unknown_customers"),
     )
-    unknown = ids.join(ledger_ids, "customer_id", "left_anti").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("unknown_customers")
-    )
-    out = per_run.join(known, "run_id", "left").join(unknown, "run_id", "left")
+    out = per_run.join(coverage, "run_id", "left")
     gaps = ~((F.col("_lo") == 1) & (F.col("_hi") == F.col("k")))
     return out.select(
         "run_id",
