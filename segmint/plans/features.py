@@ -75,7 +75,11 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published feature table, building it when it is not there yet."""
+    """The feature table, rebuilt and published on every call.
+
+    It is never reused from an earlier call, so features always reflect the
+    ledger as it is now.
+    """
     return standardized_features(spark, data_dir)
 
 
