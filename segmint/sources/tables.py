@@ -17,7 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; known tables are read with their declared schema, never inferred."""
+    """Read one table; known tables are read with their declared schema, never inferred.
+
+    The ledger's timestamps are UTC, so the session reads and prints them as UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:

@@ -1,29 +1,32 @@
 """Where jobs publish tables and cut lineage.
 
 Published tables live under the shared folder the session names in
-``spark.checkpoint.dir`` (or the checkpoint directory set on the context), so
-that every executor of a cluster sees them.  The library never invents a
-machine-local folder: when no shared folder is configured it raises.
+``spark.checkpoint.dir``, so that every executor of a cluster sees them and a
+later session with the same setting finds them again.  Without that setting, a
+session that runs on this machine alone gets a scratch folder; a cluster must
+name one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    # The context's own checkpoint directory is a new subfolder per session, so the setting comes first.
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a location every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("no shared folder configured: set spark.checkpoint.dir to a location every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
