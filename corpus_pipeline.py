@@ -11,9 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import ngram_join
+from segmint.llm import decontamination, mixing, ngram_join, sharding, toxicity
 from segmint.sources.workspace import written_copy
 
+#: Documents that score as much or more are rejected.
+TOXIC_FROM = 0.7
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Reject abusive documents; the lexicon comes from all labelled documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    trie = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.with_toxicity(docs, trie).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
@@ -22,8 +32,29 @@ def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Reject documents that hold at least half of a benchmark item."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaks = decontamination.benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or thin documents so that sources weigh as the square root of their size."""
+    return mixing.poisson_mixture(docs).select(docs.columns)
+
+
+def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Deal the corpus into eight shards that all hold the same mixture."""
+    return sharding.interleaved_shards(docs, shards=8)
+
+
 STAGES = [
+    ("toxicity", without_toxic),
     ("n-gram jaccard join", one_per_group),
+    ("benchmark decontamination", without_benchmark),
+    ("mixing to target weights", mixed),
+    ("sharding", sharded),
 ]
 
 

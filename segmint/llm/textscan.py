@@ -104,9 +104,12 @@ class WordHasher:
             self.powers = np.multiply.accumulate(powers)
             self.inverses = np.multiply.accumulate(inverses)
 
+    def digests(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the pieces of ``data`` that begin at ``starts``, separators left out."""
+        self._grow(len(data))
+        return mix(np.add.reduceat(self.values[data] * self.powers[: len(data)], starts) * self.inverses[starts])
+
     def words(self, data: np.ndarray, offsets: np.ndarray) -> Words:
-        n = len(data)
-        self._grow(n)
         inside = ~self.separators[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -119,8 +122,7 @@ class WordHasher:
         starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
         hashes = np.zeros(0, dtype=np.uint64)
         if len(starts):
-            hashes = np.add.reduceat(self.values[data] * self.powers[:n], starts)
-            hashes = mix(hashes * self.inverses[starts])
+            hashes = self.digests(data, starts)
         return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
