@@ -52,6 +52,11 @@ def materialize(df: DataFrame, spark: SparkSession, path: str, partition_by=None
     return spark.read.parquet(path)
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path under the shared folder that no other job uses."""
+    return f"{shared_root(spark)}/segmint/intermediate/{uuid.uuid4().hex}"
+
+
 def written_copy(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
@@ -60,5 +65,4 @@ def written_copy(df: DataFrame) -> DataFrame:
     writes a new folder, so concurrent jobs never share one.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/segmint/intermediate/{uuid.uuid4().hex}"
-    return materialize(df, spark, path)
+    return materialize(df, spark, new_folder(spark))
