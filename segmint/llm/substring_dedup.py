@@ -19,9 +19,9 @@ from segmint.llm.textscan import WordHasher, mix, text_slices, whitespace_table
 from segmint.sources.workspace import written_copy
 
 #: A cut needs this many bytes without another candidate before it.
-LEAST_BYTES = 16
+LEAST_BYTES = 8
 #: One byte in this many is a candidate for a cut.
-CUT_EVERY = 32
+CUT_EVERY = 16
 #: Longer chunks are cut at every multiple of this length.
 MOST_BYTES = 256
 #: Digests sent to every task at most; longer lists are joined by a shuffle.
@@ -75,13 +75,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of at least ``least_words`` words that other documents hold too.
 
     Returns the id, ``start`` and ``end`` (code points, end exclusive), ``words``
     and ``first_id``, the smallest id that holds part of the passage.  A passage
-    is reported without the part of a chunk at either end, about five words
-    each, so the default finds passages of 50 words.  Every holder is reported,
+    is reported without the part of a chunk at either end, about four words
+    each and rarely more than fifteen, so the default finds passages of 50 words.  Every holder is reported,
     the first one too.  Null and empty texts and rows with a null id hold no
     passages; rows that share an id count as one document and do not repeat each other.
     """

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Labelled documents that the lexicon is learned from, at most.
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 10_000
 #: Entries of the lexicon at most.
 LEXICON_ENTRIES = 5_000
 #: Lengths of word beginnings that can become entries.
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (4, 5, 6, 7)
 #: Shorter words and all word beginnings must match letter by letter.
 FUZZY_LETTERS = 5
+#: Most evidence that one find can give, and evidence at which a document is as likely toxic as not.
+#: One find alone never decides.
+MOST_EVIDENCE, EVEN_EVIDENCE = 5.0, 7.0
 #: Words before and after a find that its weight depends on.
 WINDOW = 6
 
@@ -40,12 +43,12 @@ class LexiconTrie:
 
     END = ""
 
-    def __init__(self, terms: list[tuple[str, bool]], known: frozenset[str] = frozenset()):
-        """``terms`` are (letters, is a word beginning); ``known`` are harmless words that look like terms."""
+    def __init__(self, terms: list[tuple[str, bool, float]], known: frozenset[str] = frozenset()):
+        """``terms`` are (letters, is a word beginning, weight); ``known`` are harmless words that look like terms."""
         self.root: dict = {}
         self.known = known
-        self.stems = {t for t, stem in terms if stem}
-        self.words = {t for t, stem in terms if not stem}
+        self.stems = {t: weight for t, stem, weight in terms if stem}
+        self.words = {t: weight for t, stem, weight in terms if not stem}
         self.stem_lengths = sorted({len(t) for t in self.stems})
         fuzzy = [w for w in self.words if len(w) >= FUZZY_LETTERS]
         for word in fuzzy:
@@ -59,11 +62,12 @@ class LexiconTrie:
         self.lengths = range(min(map(len, fuzzy), default=0) - 1, max(map(len, fuzzy), default=-2) + 2)
 
     def weight(self, word: str) -> float:
-        """1 for a term as written, less for a misspelled one, 0 for any other word."""
-        if word in self.words or any(word[:n] in self.stems for n in self.stem_lengths):
-            return 1.0
+        """The weight of a term as written, 0.8 of it for a misspelled one, 0 for any other word."""
+        exact = max(self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in self.stem_lengths), 0.0)
+        if exact:
+            return exact
         if len(word) in self.lengths and (word[:2] in self.openings or word[-2:] in self.closings) and word not in self.known:
-            return 0.7 if self.within_one_edit(word) else 0.0
+            return 0.8 * self.words.get(self.within_one_edit(word), 0.0)
         return 0.0
 
     def within_one_edit(self, word: str) -> str | None:
@@ -113,7 +117,7 @@ def text_score(text: str | None, trie: LexiconTrie, seen: dict[str, float]) -> f
         return 0.0
     spans = [m.span() for m in WORD.finditer(lowered)]
     evidence = sum(seen[w] * _context(lowered, spans, words, i) for i, w in enumerate(words) if w in found)
-    return 1.0 - math.exp(-1.25 * evidence)
+    return 1.0 / (1.0 + math.exp(EVEN_EVIDENCE - min(evidence, 100.0)))
 
 
 def _uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,8 +139,9 @@ def learn_lexicon(labelled: DataFrame) -> LexiconTrie:
     """Learn abusive terms from documents with a ``toxic`` label of 0 or 1.
 
     A term counts once per word that stands before it, so copies of a document
-    add nothing.  It enters the lexicon when it stands in toxic documents only
-    and so often that chance would hardly produce one such term.  Without
+    add nothing.  It enters the lexicon when most of its uses are in toxic
+    documents, so many that chance would hardly produce one such term.  Its weight
+    is the logarithm of how much likelier a toxic document uses it.  Without
     labels the lexicon is empty and every score is 0.
 
     Uses the SAMPLE_DOCUMENTS documents with the lowest hashes; rows with a null
@@ -153,10 +158,11 @@ def learn_lexicon(labelled: DataFrame) -> LexiconTrie:
             return LexiconTrie([])
         base = totals[0] / (totals[0] + totals[1])
         least = max(3, math.ceil(math.log(totals[2] / 0.05) / -math.log(base)))
-        picked = counts.where((F.col("harmless") * 200 <= F.col("abusive")) & (F.col("abusive") >= least))
-        picked = [(r["term"], r["stem"]) for r in picked.orderBy(F.desc("abusive"), "term").limit(LEXICON_ENTRIES).collect()]
-        stems = {t for t, stem in picked if stem}
-        terms = [(t, stem) for t, stem in picked if not any(t[:n] in stems for n in STEM_LETTERS if n < len(t))]
+        odds = F.log((F.col("abusive") + 0.5) / (F.col("harmless") + 0.5)) + math.log(totals[1] / totals[0])
+        weight = F.least(F.lit(MOST_EVIDENCE), odds)
+        picked = counts.where(F.col("abusive") >= least + F.col("harmless"))
+        picked = picked.select("term", "stem", weight.alias("weight"), "abusive").orderBy(F.desc("abusive"), "term").limit(LEXICON_ENTRIES)
+        terms = [(r["term"], r["stem"], r["weight"]) for r in picked.collect()]
         trie = LexiconTrie(terms)
         harmless = counts.where("not stem and harmless > 0").select("term")
 
