@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm import decontamination, mixing, ngram_join, sharding, toxicity
+from segmint.llm.idlists import short
 from segmint.sources.workspace import written_copy
 
 #: Documents that score as much or more are rejected.
@@ -29,14 +30,14 @@ def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
     groups = ngram_join.ngram_components(docs, words=5, percent=80)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(short(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents that hold at least half of a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = decontamination.benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(short(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

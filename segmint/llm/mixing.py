@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmint.llm.idlists import short
 
 def poisson_steps(rate: Column) -> Column:
     """Cumulative Poisson probabilities P(X <= 0), P(X <= 1), ... as an array.
@@ -75,7 +76,7 @@ def poisson_mixture(
     )
     chance = F.pmod(F.xxhash64(F.lit(seed), id_column, source_column), F.lit(1 << 53)) / F.lit(float(1 << 53))
     rows = docs.select(F.struct(*names).alias("row"), F.col(source_column).alias("_of"), chance.alias("_chance"), F.xxhash64(id_column, text_column).alias("_key"))
-    rows = rows.join(steps, F.col("_of").eqNullSafe(F.col("_source")))
+    rows = rows.join(short(steps), F.col("_of").eqNullSafe(F.col("_source")))
     copies = F.coalesce(F.size(F.filter("_steps", lambda p: p <= F.col("_chance"))), F.lit(0))
     rows = rows.withColumn("_copies", copies).where("_copies > 0")
     rows = rows.select("row", "_key", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy"))

@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.components import connected_components
+from segmint.llm.idlists import short
 from segmint.llm.textscan import WordHasher, mix, shingles, text_slices, whitespace_table
 from segmint.sources.workspace import written_copy
 
 #: Up to this many differing shingles, signatures cover pairs of parts.
 PAIRED_DIFFERENCES = 12
-#: Ids sent to every task at most; longer lists are joined by a shuffle.
-MAX_BROADCAST_IDS = 2_000_000
 #: Members of one signature compared in one go; more are dealt out as tiles.
 TILE = 20_000
 
@@ -221,11 +220,6 @@ def _with_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(scan, "id long, n long, sketch binary, hashes binary")
 
 
-def _of_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on id; the list of ids goes to every task while it is short."""
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", how)
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity, as edges: src, dst."""
 
@@ -333,9 +327,9 @@ def ngram_components(docs: DataFrame, id_column: str = "doc_id", text_column: st
     copies = written_copy(
         known.join(alike, ["n_shingles", "digest", "digest2"]).where("id <> dst").select(F.col("id").alias("src"), "dst")
     )
-    single = _of_ids(docs.where("id is not null"), copies.select(F.col("src").alias("id")).distinct(), "left_anti")
+    single = docs.where("id is not null").join(short(copies.select(F.col("src").alias("id")).distinct()), "id", "left_anti")
     shared = written_copy(_shared(_signed(single, words, percent)))
-    sets = written_copy(_with_sets(_of_ids(docs, shared.select("id").distinct(), "left_semi"), words))
+    sets = written_copy(_with_sets(docs.join(short(shared.select("id").distinct()), "id", "left_semi"), words))
 
     stars = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = written_copy(_linked(stars, sets, percent))

@@ -15,25 +15,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmint.llm.idlists import short
 #: Rows ranked together in one window group, on average.
 SLOT_ROWS = 5_000
 _SLOTS = 1 << 20
 
 
-def _position(rows: DataFrame, group: list[str], place: str, order: list[str], into: str) -> DataFrame:
-    """Add ``into``, the rank of each row from 0 within ``group``, ordered by (place, order).
+def _position(rows: DataFrame, group: list[str], place: str, order: list[str], into: str, of: str) -> DataFrame:
+    """Add ``into``, the rank of each row from 0 within ``group``, and ``of``, the group's size.
 
-    ``place`` is a whole number that orders the slots.  Only counts per slot are
-    added up across slots; rows are ranked within their slot.
+    Rows are ordered by (place, order); ``place`` is a whole number that names
+    their slot.  Only counts per slot are added up across slots; rows are ranked
+    within their slot.
     """
     slot = [*group, place]
     counts = rows.groupBy(*slot).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    counts = counts.select(*(F.col(c).alias(f"_slot_{i}") for i, c in enumerate(slot)), "_before")
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        *(F.col(c).alias(f"_slot_{i}") for i, c in enumerate(slot)), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias(of)
+    )
     same = [F.col(c).eqNullSafe(F.col(f"_slot_{i}")) for i, c in enumerate(slot)]
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*slot).orderBy(*order)) - 1)
-    ranked = ranked.join(counts, on=same).withColumn(into, F.col("_rank") + F.col("_before"))
+    ranked = ranked.join(short(counts), on=same).withColumn(into, F.col("_rank") + F.col("_before"))
     return ranked.drop("_rank", "_before", *(f"_slot_{i}" for i in range(len(slot))))
 
 
@@ -53,12 +57,10 @@ def interleaved_shards(
     rows = docs.select(F.struct(*names).alias("row"), F.col(source_column).alias("source"), F.col(id_column).alias("id"))
     rows = rows.withColumn("shuffled", F.xxhash64(F.lit(seed), "id", "source"))
     rows = rows.withColumn("place", F.floor(F.pmod("shuffled", F.lit(_SLOTS)) * pieces / _SLOTS))
-    rows = _position(rows, ["source"], "place", ["shuffled", "id"], "rank")
-
-    sizes = rows.groupBy("source").agg(F.count("*").alias("of")).withColumnRenamed("source", "_source")
-    rows = rows.join(sizes, F.col("source").eqNullSafe(F.col("_source"))).withColumn("share", (F.col("rank") + 0.5) / F.col("of"))
+    rows = _position(rows, ["source"], "place", ["shuffled", "id"], "rank", "of")
+    rows = rows.withColumn("share", (F.col("rank") + 0.5) / F.col("of")).drop("of")
     rows = rows.withColumn("place", F.floor(F.col("share") * pieces)).withColumn("all", F.lit(0))
-    rows = _position(rows, ["all"], "place", ["share", "shuffled", "id"], "position")
+    rows = _position(rows, ["all"], "place", ["share", "shuffled", "id"], "position", "of")
 
     shard = F.floor(F.col("position") * shards / F.lit(max(total, 1)))
     begin = F.ceil(shard * F.lit(total) / shards)

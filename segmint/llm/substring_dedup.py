@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmint.llm.idlists import short
 from segmint.llm.textscan import WordHasher, mix, text_slices, whitespace_table
 from segmint.sources.workspace import written_copy
 
@@ -24,8 +25,6 @@ LEAST_BYTES = 8
 CUT_EVERY = 16
 #: Longer chunks are cut at every multiple of this length.
 MOST_BYTES = 256
-#: Digests sent to every task at most; longer lists are joined by a shuffle.
-MAX_BROADCAST_DIGESTS = 2_000_000
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -80,16 +79,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_column: str = "
 
     Returns the id, ``start`` and ``end`` (code points, end exclusive), ``words``
     and ``first_id``, the smallest id that holds part of the passage.  A passage
-    is reported without the part of a chunk at either end, about four words
-    each and rarely more than fifteen, so the default finds passages of 50 words.  Every holder is reported,
-    the first one too.  Null and empty texts and rows with a null id hold no
-    passages; rows that share an id count as one document and do not repeat each other.
+    is reported without the part of a chunk at either end, about four words each
+    and rarely more than fifteen, so the default finds passages of 50 words.
+    Every holder is reported, the first one too.  Null and empty texts and rows
+    with a null id hold no passages; rows that share an id count as one document
+    and do not repeat each other.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null and text <> ''")
     chunks = written_copy(docs.mapInArrow(_chunks, "digest long, id long, number int, start int, end int, words int"))
     spread = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    spread = written_copy(spread.where("first_id <> last_id").select("digest", "first_id"))
-    repeated = chunks.join(F.broadcast(spread) if spread.count() <= MAX_BROADCAST_DIGESTS else spread, "digest")
+    repeated = chunks.join(short(spread.where("first_id <> last_id").select("digest", "first_id")), "digest")
     # Neighbouring chunks have the same difference of chunk number and rank.
     rank = F.row_number().over(Window.partitionBy("id").orderBy("number", "start"))
     runs = repeated.withColumn("run", F.col("number") - rank).groupBy("id", "run")
