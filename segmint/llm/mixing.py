@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from segmint.llm.idlists import short
 
+
 def poisson_steps(rate: Column) -> Column:
     """Cumulative Poisson probabilities P(X <= 0), P(X <= 1), ... as an array.
 
@@ -33,9 +34,9 @@ def poisson_steps(rate: Column) -> Column:
 def source_rates(docs: DataFrame, source_column: str, text_column: str, weights: dict[str, float] | None, flatten: float) -> DataFrame:
     """Mean number of copies per source: source, rate.
 
-    Sizes are characters plus one per document.  The corpus keeps its size; each source's share
-    of it becomes its weight, or without weights its present share to the power
-    ``flatten``, which lifts small sources.
+    Sizes are characters plus one per document.  The corpus keeps its size; each
+    source's share of it becomes its weight, or without weights its present share
+    to the power ``flatten``, which lifts small sources.
     """
     sizes = docs.groupBy(F.col(source_column).alias("source")).agg(
         F.sum(F.char_length(F.coalesce(text_column, F.lit(""))) + 1).cast("double").alias("size")

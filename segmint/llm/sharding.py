@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.llm.idlists import short
+
 #: Rows ranked together in one window group, on average.
 SLOT_ROWS = 5_000
 _SLOTS = 1 << 20
@@ -33,7 +34,9 @@ def _position(rows: DataFrame, group: list[str], place: str, order: list[str], i
     whole = Window.partitionBy(*group)
     before = whole.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(
-        *(F.col(c).alias(f"_slot_{i}") for i, c in enumerate(slot)), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias(of)
+        *(F.col(c).alias(f"_slot_{i}") for i, c in enumerate(slot)),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(whole).alias(of),
     )
     same = [F.col(c).eqNullSafe(F.col(f"_slot_{i}")) for i, c in enumerate(slot)]
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*slot).orderBy(*order)) - 1)

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.llm.idlists import short
 from segmint.llm.textscan import WordHasher, mix, text_slices, whitespace_table
 from segmint.sources.workspace import written_copy
 
@@ -59,18 +58,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.searchsorted(offsets, begins, "right") - 1
             letters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points before each byte
             words = hasher.words(data, offsets).starts
-            number = np.arange(len(begins)) - np.searchsorted(begins, offsets)[row]
             base = letters[offsets[row]]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digests.view(np.int64)),
                     pa.array(ids[begin + row]),
-                    pa.array(number.astype(np.int32)),
                     pa.array((letters[begins] - base).astype(np.int32)),
                     pa.array((letters[ends] - base).astype(np.int32)),
                     pa.array((np.searchsorted(words, ends) - np.searchsorted(words, begins)).astype(np.int32)),
                 ],
-                names=["digest", "id", "number", "start", "end", "words"],
+                names=["digest", "id", "start", "end", "words"],
             )
 
 
@@ -86,12 +83,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_column: str = "
     and do not repeat each other.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null and text <> ''")
-    chunks = written_copy(docs.mapInArrow(_chunks, "digest long, id long, number int, start int, end int, words int"))
+    chunks = written_copy(docs.mapInArrow(_chunks, "digest long, id long, start int, end int, words int"))
     spread = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    repeated = chunks.join(short(spread.where("first_id <> last_id").select("digest", "first_id")), "digest")
-    # Neighbouring chunks have the same difference of chunk number and rank.
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("number", "start"))
-    runs = repeated.withColumn("run", F.col("number") - rank).groupBy("id", "run")
+    repeated = chunks.join(spread.where("first_id <> last_id").select("digest", "first_id"), "digest")
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    gap = F.coalesce(F.col("start") != F.lag("end").over(in_order), F.lit(True)).cast("int")
+    runs = repeated.withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_order)).groupBy("id", "run")
     passages = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_id").alias("first_id"))
     return passages.where(F.col("words") >= least_words).select(F.col("id").alias(id_column), "start", "end", "words", "first_id")
 

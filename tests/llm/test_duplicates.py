@@ -93,7 +93,8 @@ def test_passages_that_repeat_are_found_and_others_left_alone(spark):
     assert {r["doc_id"] for r in found} == set(range(60))
     texts = dict(rows)
     for r in found:
-        assert texts[r["doc_id"]][r["start"] : r["end"]].strip() in shared[r["doc_id"] % 20]
+        # A letter or two beside the passage can be the same in two documents by chance.
+        assert texts[r["doc_id"]][r["start"] + 3 : r["end"] - 3] in shared[r["doc_id"] % 20]
         assert r["first_id"] == r["doc_id"] % 20
     cut = {r["doc_id"]: r["text"] for r in substring_dedup.without_repeats(docs, substring_dedup.repeated_passages(docs)).collect()}
     for i, text in rows + clean:
