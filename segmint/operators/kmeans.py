@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL_BUDGET = 2_000_000  # rows x runs x k per distance block (16 MB of doubles)
-MAX_POOL = 4096
+#: Starting points drawn at least, however few starts are asked for.
+LEAST_POOL = 4096
 
 
 @dataclass
@@ -169,14 +170,16 @@ def run_lloyd(points: DataFrame, z_cols, runs: list[Run], max_iter: int = 100, t
     return runs
 
 
-def candidate_pool(features: DataFrame, z_cols, seed: int, size: int = MAX_POOL) -> np.ndarray:
-    """Distinct feature vectors of a hash-ordered sample (bounded by ``size``) of customers."""
-    h = F.xxhash64(F.lit(int(seed)), F.col("customer_id"))
-    rows = features.select(*z_cols, h.alias("_h")).orderBy("_h").limit(size).collect()
+def candidate_pool(features: DataFrame, z_cols, seed: int, size: int = LEAST_POOL) -> np.ndarray:
+    """``size`` of the distinct feature vectors of all customers, those with the lowest hashes.
+
+    All of them where there are fewer.  Vectors are drawn after removing
+    repeats, so many customers with one and the same vector hide no others.
+    """
+    h = F.xxhash64(F.lit(int(seed)), *z_cols)
+    rows = features.select(*z_cols).distinct().orderBy(h, *z_cols).limit(size).collect()
     pool = np.array([[row[c] for c in z_cols] for row in rows], dtype=np.float64)
-    if len(pool) == 0:
-        return pool.reshape(0, len(z_cols))
-    return np.unique(pool, axis=0)
+    return np.unique(pool, axis=0) if len(pool) else pool.reshape(0, len(z_cols))
 
 
 def count_distinct_points(features: DataFrame, z_cols, at_least: int) -> int:

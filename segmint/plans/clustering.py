@@ -7,7 +7,6 @@ for jobs about an existing segmentation, the labels of a published run
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 
@@ -54,7 +53,7 @@ def fit_multistart(
     on its own until no customer changes segment.
     """
     _check_k(points, z_cols, k)
-    pool = km.candidate_pool(points, z_cols, seed)
+    pool = km.candidate_pool(points, z_cols, seed, max(km.LEAST_POOL, starts * k))
     runs = km.random_starts(pool, k, starts, seed, mask)
     km.run_lloyd(points, z_cols, runs, max_iter=max_iter)
     best = km.converge(points, z_cols, [km.best_run(runs)])[0]
@@ -101,12 +100,11 @@ def kmeans_segment_run(spark: SparkSession, data_dir: str, k: int = 5, starts: i
     """Fit k-means and publish the labels as a new run (fresh run id and timestamp)."""
     labels = kmeans_labels(spark, data_dir, k, starts, seed).select("customer_id", "segment")
     run_id = uuid.uuid4().int & ((1 << 62) - 1)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     published = labels.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         "customer_id",
         "segment",
-        F.lit(now).cast("timestamp").alias("assigned_at"),
+        F.date_trunc("second", F.current_timestamp()).alias("assigned_at"),
     )
     path = table_location(spark, data_dir, "segment_runs")
     published.write.mode("append").partitionBy("run_id").parquet(path)
@@ -121,7 +119,7 @@ def wss_curve(spark: SparkSession, data_dir: str, k_max: int = 10, starts: int =
     """Lowest total WSS found for each k = 1..k_max (all runs advance together)."""
     points = _points(features_table(spark, data_dir))
     distinct = km.count_distinct_points(points, Z, k_max)
-    pool = km.candidate_pool(points, Z, seed)
+    pool = km.candidate_pool(points, Z, seed, max(km.LEAST_POOL, starts * k_max))
     runs = []
     for k in range(1, min(k_max, distinct) + 1):
         runs += km.random_starts(pool, k, starts, seed + k, first_run=len(runs))
@@ -270,7 +268,7 @@ def hierarchical_fit(points: DataFrame, k: int, micro: int = 200, seed: int = 12
     """(micro-centres, micro-labels -> group) of average linkage over k-means micro-clusters."""
     _check_k(points, Z, k)
     m = km.count_distinct_points(points, Z, micro)
-    pool = km.candidate_pool(points, Z, seed)
+    pool = km.candidate_pool(points, Z, seed, max(km.LEAST_POOL, m))
     runs = km.random_starts(pool, m, 1, seed)
     km.run_lloyd(points, Z, runs, max_iter=30)
     centres = runs[0].centres

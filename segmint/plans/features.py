@@ -9,6 +9,8 @@ z-scoring itself is a narrow projection with no join.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,8 +70,12 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the z-scored feature table, write it keyed by customer_id and return it."""
-    path = table_location(spark, data_dir, "features")
+    """Build the z-scored feature table, write it keyed by customer_id and return it.
+
+    Each call writes a version of its own, so results that still read an earlier
+    one stay valid.
+    """
+    path = f"{table_location(spark, data_dir, 'features')}/{uuid.uuid4().hex}"
     feats = feature_frame(spark, data_dir).repartition("customer_id")
     return materialize(feats, spark, path).select("customer_id", *Z_COLUMNS)
 

@@ -250,7 +250,7 @@ def category_mix(spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE, min_pct=
 
 
 def approx_category_mix(
-    spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE, min_pct=5.0, lg_config_k=14
+    spark, data_dir, run_id=None, exclude=DEFAULT_EXCLUDE, min_pct=5.0, lg_config_k=16
 ):
     """category_mix from HLL sketch distinct counts, for fast refreshes."""
     mixed = attribute_mix(
