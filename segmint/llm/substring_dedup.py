@@ -59,15 +59,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             letters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points before each byte
             words = hasher.words(data, offsets).starts
             base = letters[offsets[row]]
+            counts = np.searchsorted(words, ends) - np.searchsorted(words, begins)
+            # Start, length and number of words share one number (both under 512), which keeps the shuffled rows small.
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digests.view(np.int64)),
                     pa.array(ids[begin + row]),
-                    pa.array((letters[begins] - base).astype(np.int32)),
-                    pa.array((letters[ends] - base).astype(np.int32)),
-                    pa.array((np.searchsorted(words, ends) - np.searchsorted(words, begins)).astype(np.int32)),
+                    pa.array(((letters[begins] - base) << 18) + ((letters[ends] - letters[begins]) << 9) + counts),
                 ],
-                names=["digest", "id", "start", "end", "words"],
+                names=["digest", "id", "place"],
             )
 
 
@@ -83,9 +83,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, id_column: str = "
     and do not repeat each other.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null and text <> ''")
-    chunks = written_copy(docs.mapInArrow(_chunks, "digest long, id long, start int, end int, words int"))
+    chunks = written_copy(docs.mapInArrow(_chunks, "digest long, id long, place long"))
     spread = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     repeated = chunks.join(spread.where("first_id <> last_id").select("digest", "first_id"), "digest")
+    start = F.shiftright("place", 18)
+    length, words = F.shiftright("place", 9).bitwiseAND(511), F.col("place").bitwiseAND(511)
+    repeated = repeated.select("id", "first_id", start.cast("int").alias("start"), (start + length).cast("int").alias("end"), words.alias("words"))
     in_order = Window.partitionBy("id").orderBy("start", "end")
     gap = F.coalesce(F.col("start") != F.lag("end").over(in_order), F.lit(True)).cast("int")
     runs = repeated.withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_order)).groupBy("id", "run")
