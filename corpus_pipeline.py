@@ -20,9 +20,9 @@ TOXIC_FROM = 0.7
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject abusive documents; the lexicon comes from all labelled documents."""
+    """Reject abusive documents; the lexicon comes from a sample of the labelled texts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    trie = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    trie = toxicity.learn_lexicon(docs, labels)
     return toxicity.with_toxicity(docs, trie).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 

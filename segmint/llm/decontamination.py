@@ -109,7 +109,7 @@ def benchmark_leaks(
     schema = f"`{id_column}` {docs.schema['id'].dataType.simpleString()}, `{item_column}` long, matched_words int, item_words int, coverage double"
     found = None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = docs.sparkSession.sparkContext.broadcast(SeedIndex([(r["item"], r["text"]) for r in own], match))
         leaks = docs.mapInArrow(_tiling(index, match, coverage, id_column, item_column), schema)
         found = leaks if found is None else found.union(leaks)

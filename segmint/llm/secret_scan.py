@@ -65,26 +65,24 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
     The sum of n * log2(n) over the counts n of the window changes only by the
     character that enters and the one that leaves.
     """
-    letters = F.split(text, "")
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def count(begin: Column, end: Column, letter: Column) -> Column:
-        return F.size(F.filter(F.slice(letters, begin, end - begin), lambda x: x == letter))
-
-    def step(state: Column, i: Column) -> Column:
-        """Letter i (from 1) enters; the window then begins after letter i - width."""
-        leaving = F.when(i > width, F.element_at(letters, F.greatest(i - width, F.lit(1))))
-        gone = count(F.greatest(i - width, F.lit(1)), i, leaving)
-        total = state["sum"] + F.when(i > width, weight(gone - 1) - weight(gone)).otherwise(0.0)
-        entering = count(F.greatest(i - width + 1, F.lit(1)), i, F.element_at(letters, i))
-        total = total + weight(entering + 1) - weight(entering)
-        entropy = F.when(i >= width, F.lit(math.log2(width)) - total / width).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, step, lambda s: s["best"])
+    def count(letters: Column, letter: Column) -> Column:
+        return F.size(F.filter(letters, lambda x: x == letter))
+
+    def step(state: Column, letter: Column) -> Column:
+        """``letter`` enters; once the window is full, its oldest letter leaves."""
+        last, full = state["last"], F.size(state["last"]) == width
+        kept = F.when(full, F.slice(last, 2, width)).otherwise(last)
+        gone, entering = count(last, F.get(last, F.lit(0))), count(kept, letter)
+        total = state["sum"] + F.when(full, weight(gone - 1) - weight(gone)).otherwise(0.0) + weight(entering + 1) - weight(entering)
+        entropy = F.when(F.size(kept) == width - 1, F.lit(math.log2(width)) - total / width).otherwise(0.0)
+        return F.struct(F.concat(kept, F.array(letter)).alias("last"), total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
+
+    start = F.struct(F.array().cast("array<string>").alias("last"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.split(text, ""), start, step, lambda s: s["best"])
 
 
 def _random(value: Column) -> Column:

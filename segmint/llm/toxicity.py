@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Labelled documents that the lexicon is learned from, at most.
+from segmint.sources.workspace import written_copy
+
+#: Different labelled texts that the lexicon is learned from, at most.
 SAMPLE_DOCUMENTS = 10_000
 #: Entries of the lexicon at most.
 LEXICON_ENTRIES = 5_000
@@ -125,18 +128,31 @@ def _uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         uses = set()
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            before = ""
+            before = 0
             for word in WORD.findall((text or "").lower()):
-                uses.add((word, False, hash(before) & 0xFFFF, toxic))
+                uses.add((word, False, before, toxic))
                 for n in STEM_LETTERS:
                     if len(word) > n:
-                        uses.add((word[:n], True, hash(before) & 0xFFFF, toxic))
-                before = word
+                        uses.add((word[:n], True, before, toxic))
+                before = zlib.crc32(word.encode()) & 0xFFFF
         yield pd.DataFrame(list(uses), columns=["term", "stem", "before", "toxic"])
 
 
-def learn_lexicon(labelled: DataFrame) -> LexiconTrie:
-    """Learn abusive terms from documents with a ``toxic`` label of 0 or 1.
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", size: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``size`` different texts with their label, those with the lowest hashes: text, toxic.
+
+    A text counts once, so a large group of copies takes one place; its label is
+    that of the copy with the smallest id.  Only ids and hashes are shuffled.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), "text", F.xxhash64("text").alias("digest"))
+    marks = labels.where("toxic is not null").select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic"))
+    picked = texts.select("id", "digest").join(marks, "id").groupBy("digest").agg(F.min(F.struct("id", "toxic")).alias("first"))
+    picked = written_copy(picked.orderBy("digest").limit(size).select("digest", "first.*"))
+    return texts.join(F.broadcast(picked), ["id", "digest"]).select("text", "toxic").distinct()
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> LexiconTrie:
+    """Learn abusive terms from documents whose id has a ``toxic`` label of 0 or 1.
 
     A term counts once per word that stands before it, so copies of a document
     add nothing.  It enters the lexicon when most of its uses are in toxic
@@ -144,12 +160,10 @@ def learn_lexicon(labelled: DataFrame) -> LexiconTrie:
     is the logarithm of how much likelier a toxic document uses it.  Without
     labels the lexicon is empty and every score is 0.
 
-    Uses the SAMPLE_DOCUMENTS documents with the lowest hashes; rows with a null
-    label are left out.
+    Uses a sample of SAMPLE_DOCUMENTS different texts; rows with a null label are
+    left out.
     """
-    sample = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
-    uses = sample.repartition(F.xxhash64("text")).mapInPandas(_uses, "term string, stem boolean, before int, toxic int").distinct()
+    uses = labelled_sample(docs, labels, id_column).mapInPandas(_uses, "term string, stem boolean, before int, toxic int").distinct()
     counts = uses.groupBy("term", "stem").agg(F.sum("toxic").alias("abusive"), F.sum(1 - F.col("toxic")).alias("harmless"))
     counts = counts.persist()
     try:
@@ -203,7 +217,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; the lexicon comes from labelled documents that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    trie = learn_lexicon(docs.where(~held_out()).join(labels, "doc_id"))
+    trie = learn_lexicon(docs.where(~held_out()), labels)
     return with_toxicity(docs, trie, keep=["doc_id"]).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
     )

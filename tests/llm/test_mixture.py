@@ -36,9 +36,19 @@ def test_odd_rows_get_a_toxicity(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (None, "", None), (2, "moron " * 50_000, 1.0)], "doc_id long, text string, toxicity double")
     scores = [r["toxicity"] for r in toxicity.with_toxicity(docs, toxicity.LexiconTrie([("moron", False, 5.0)])).collect()]
     assert scores == [0, 0, 1]
-    nothing = toxicity.learn_lexicon(spark.createDataFrame([("a b", None), (None, 1)], "text string, toxic int"))
-    assert nothing.weight("a") == 0
-    assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, toxic int")).weight("a") == 0
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "a")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (2, 1), (None, 1)], "doc_id long, toxic int")
+    assert toxicity.learn_lexicon(docs, labels).weight("a") == 0
+    assert toxicity.learn_lexicon(docs.limit(0), labels.limit(0)).weight("a") == 0
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    rows = [(i, "copy") for i in range(500)] + [(500 + i, f"text {i}") for i in range(40)] + [(500, "text 0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i == 0 or i % 2)) for i in range(540)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(docs, labels, size=30).count() == 30
+    everything = {tuple(r) for r in toxicity.labelled_sample(docs, labels).collect()}
+    assert everything == {("copy", 1)} | {(f"text {i}", i % 2) for i in range(40)}
 
 
 def test_poisson_steps(spark):
