@@ -204,12 +204,36 @@ def random_starts(
     return runs
 
 
-def converge(points: DataFrame, z_cols, runs: list[Run], max_iter: int = 200) -> list[Run]:
-    """Continue the given runs together until each reaches a fixed point."""
+def converge(points: DataFrame, z_cols, runs: list[Run], max_iter: int = 1000) -> list[Run]:
+    """Continue the given runs together until each reaches a fixed point.
+
+    Raises an error if one has not after ``max_iter`` steps.
+    """
     for r in runs:
         r.converged = False
         r.iterations = 0
-    return run_lloyd(points, z_cols, runs, max_iter=max_iter)
+    run_lloyd(points, z_cols, runs, max_iter=max_iter)
+    if not all(r.converged for r in runs):
+        raise RuntimeError(f"k-means has not converged after {max_iter} steps")
+    return runs
+
+
+def farthest_point(points: DataFrame, z_cols, centres: np.ndarray) -> np.ndarray:
+    """The point farthest from its nearest centre."""
+    rows = points.select(nearest(z_cols, centres)["d2"].alias("_d2"), *z_cols)
+    row = rows.orderBy(F.desc("_d2"), *z_cols).first()
+    return np.array([row[c] for c in z_cols], dtype=np.float64)
+
+
+def without_empty_segments(points: DataFrame, z_cols, run: Run) -> Run:
+    """Move the centre of each empty segment to the farthest point, and converge again.
+
+    Each move lowers the WSS, so this ends when there are at least k distinct points.
+    """
+    while not np.all(run.sizes > 0):
+        run.centres[np.flatnonzero(run.sizes == 0)[0]] = farthest_point(points, z_cols, run.centres[run.sizes > 0])
+        converge(points, z_cols, [run])
+    return run
 
 
 def best_run(runs: list[Run]) -> Run:

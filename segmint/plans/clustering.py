@@ -40,25 +40,17 @@ def _check_k(points: DataFrame, z_cols, k: int) -> None:
         raise ValueError(f"k = {k} is above the number of distinct points")
 
 
-BATCH_ITERATIONS = 30
+def fit_multistart(points: DataFrame, k: int, starts: int, seed: int, z_cols=Z, mask=None):
+    """Best of ``starts`` random starts; returns the centres.
 
-
-def fit_multistart(
-    points: DataFrame, k: int, starts: int, seed: int, z_cols=Z, mask=None, max_iter=BATCH_ITERATIONS
-):
-    """Best of ``starts`` random starts, refined to a fixed point; returns the centres.
-
-    All starts advance together for at most ``max_iter`` Lloyd steps (WSS
-    never rises along the way); the run with the lowest WSS is then iterated
-    on its own until no customer changes segment.
+    All starts advance together, each until its centres stop moving; the one
+    with the lowest WSS wins.  No segment is empty.
     """
     _check_k(points, z_cols, k)
     pool = km.candidate_pool(points, z_cols, seed, max(km.LEAST_POOL, starts * k))
     runs = km.random_starts(pool, k, starts, seed, mask)
-    km.run_lloyd(points, z_cols, runs, max_iter=max_iter)
-    best = km.converge(points, z_cols, [km.best_run(runs)])[0]
-    centres, _ = km.refine(points, z_cols, best.centres, range(k))
-    return centres
+    best = km.best_run(km.converge(points, z_cols, runs))
+    return km.without_empty_segments(points, z_cols, best).centres
 
 
 def number_by_size(labelled: DataFrame) -> DataFrame:
@@ -84,7 +76,7 @@ def kmeans_multistart(spark: SparkSession, data_dir: str, k: int = 5, starts: in
     """Best of many random k-means starts: per segment its size, WSS and centre."""
     points = _points(features_table(spark, data_dir))
     centres = fit_multistart(points, k, starts, seed)
-    labelled = number_by_size(km.label(points, Z, centres, range(k)).join(points, "customer_id"))
+    labelled = number_by_size(km.label(points, Z, centres, range(k), keep=("customer_id", *Z)))
     return (
         labelled.groupBy("segment")
         .agg(
@@ -116,17 +108,27 @@ def kmeans_segment_run(spark: SparkSession, data_dir: str, k: int = 5, starts: i
 
 
 def wss_curve(spark: SparkSession, data_dir: str, k_max: int = 10, starts: int = 25, seed: int = 1234):
-    """Lowest total WSS found for each k = 1..k_max (all runs advance together)."""
+    """Lowest total WSS found for each k = 1..k_max (all runs advance together).
+
+    Where no start for k beats the best fit for k - 1, that fit with the farthest
+    point as a further centre is converged instead, so WSS never rises with k.
+    """
     points = _points(features_table(spark, data_dir))
     distinct = km.count_distinct_points(points, Z, k_max)
     pool = km.candidate_pool(points, Z, seed, max(km.LEAST_POOL, starts * k_max))
     runs = []
     for k in range(1, min(k_max, distinct) + 1):
         runs += km.random_starts(pool, k, starts, seed + k, first_run=len(runs))
-    km.run_lloyd(points, Z, runs, max_iter=BATCH_ITERATIONS)
+    km.converge(points, Z, runs)
     rows = []
     ks = sorted({r.k for r in runs})
-    bests = km.converge(points, Z, [km.best_run([r for r in runs if r.k == k]) for k in ks])
+    bests: list[km.Run] = []
+    for k in ks:
+        best = km.best_run([r for r in runs if r.k == k])
+        if bests and best.wss > bests[-1].wss:
+            centres = np.vstack([bests[-1].centres, km.farthest_point(points, Z, bests[-1].centres)])
+            best = km.converge(points, Z, [km.Run(run=0, k=k, mask=best.mask, centres=centres)])[0]
+        bests.append(best)
     for k, best in zip(ks, bests):
         centres = best.centres
         d2 = F.least(*[km.squared_distance(Z, c) for c in centres]) if k > 1 else km.squared_distance(Z, centres[0])

@@ -107,5 +107,5 @@ def enrich_ledger(spark: SparkSession, data_dir: str, run_id: int | None = None)
     """Build the enriched ledger and publish it partitioned by period; return the table."""
     e = enriched_ledger(spark, data_dir, run_id)
     path = table_location(spark, data_dir, "enriched_ledger")
-    out = materialize(e.repartition("period", "customer_id"), spark, path, ["period"])
+    out = materialize(e, spark, path, ["period"])
     return out.select(*ENRICHED_COLUMNS)

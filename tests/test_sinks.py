@@ -5,9 +5,11 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from segmint.schema import LEDGER_SCHEMA
+from segmint.sources import sinks
 from segmint.sources.ledger import current_ledger
 from segmint.sources.sinks import (
     MIN_BUCKETS,
@@ -90,3 +92,34 @@ def test_table_keeps_its_bucket_count(spark):
     assert _rows(out) == expected
     assert out.select("bucket").distinct().where(F.col("bucket") >= 4).count() == 0
     assert "buckets" not in out.columns
+
+
+@pytest.mark.parametrize("step", ["before staging", "before the swap", "within the swap"])
+def test_stop_during_an_upsert_loses_nothing(spark, monkeypatch, step):
+    d = _deliveries(spark)
+    undated = spark.createDataFrame([_row(c, None, "1.00", f"{c}.xlsx", 1, dt.datetime(2016, 11, 5)) for c in ("300", "400")], LEDGER_SCHEMA)
+    first, second = d.where("source_file <> 'fix.xlsx'").union(undated.limit(1)), d.where("source_file = 'fix.xlsx'").union(undated)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
+    upsert_current_ledger(spark, first, path, buckets=1)
+
+    def stop(*_):
+        if step == "within the swap":  # the touched slices are gone, the new ones not yet there
+            for period in ("period=2016-10-01", "period=__HIVE_DEFAULT_PARTITION__"):
+                if os.path.exists(os.path.join(path, period)):
+                    os.rename(os.path.join(path, period), os.path.join(os.path.dirname(path), "gone-" + period))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_kept_slices" if step == "before staging" else "overwrite_partitions", stop)
+        with pytest.raises(InterruptedError):
+            upsert_current_ledger(spark, second, path)
+    key = lambda df: sorted((r["customer_id"], str(r["period"]), float(r["margin"])) for r in df.collect())
+    assert key(upsert_current_ledger(spark, second, path)) == key(current_ledger(first.union(second)))
+
+
+def test_stop_during_the_first_write(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
+    os.makedirs(os.path.join(path, "_temporary"))  # as an interrupted Spark write leaves it
+    d = _deliveries(spark)
+    assert table_buckets(spark, path) is None
+    assert _rows(upsert_current_ledger(spark, d, path)) == _rows(current_ledger(d))
