@@ -123,3 +123,24 @@ def test_stop_during_the_first_write(spark):
     d = _deliveries(spark)
     assert table_buckets(spark, path) is None
     assert _rows(upsert_current_ledger(spark, d, path)) == _rows(current_ledger(d))
+
+
+def test_stop_while_staged_slices_are_removed(spark, monkeypatch):
+    d = _deliveries(spark)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
+    upsert_current_ledger(spark, d.where("source_file <> 'fix.xlsx'"), path, buckets=1)
+    delete = sinks._delete
+
+    def partly(session, target):
+        if os.path.isfile(target):
+            return delete(session, target)
+        for name in os.listdir(target):
+            if name.startswith("period="):
+                delete(session, os.path.join(target, name))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_delete", partly)
+        with pytest.raises(InterruptedError):
+            upsert_current_ledger(spark, d, path)
+    assert _rows(upsert_current_ledger(spark, d, path)) == _rows(current_ledger(d))
