@@ -12,7 +12,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.textscan import WordHasher, punctuation_table, shingles, text_slices
@@ -83,6 +83,11 @@ def tiled_words(text_places: np.ndarray, item_places: np.ndarray, match: int) ->
     return len(in_item)
 
 
+def folded(text: Column) -> Column:
+    """``text`` in lower case, in any alphabet; ß becomes ss, as capitals write it."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -94,8 +99,9 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``coverage``.
 
-    Words are runs of letters and digits, A-Z in lower case.  A shared run counts
-    from ``match`` words on, so items with fewer words are not looked for.
+    Words are runs of letters and digits; case does not matter, also of accented
+    letters.  A shared run counts from ``match`` words on, so items with fewer
+    words are not looked for.
     Returns the document's id, the item's id, ``matched_words``, ``item_words``
     and ``coverage``.  Null and empty texts on either side leak nothing; repeated
     rows give repeated pairs.
@@ -103,8 +109,8 @@ def benchmark_leaks(
     The benchmark goes to every task in blocks of bounded size, and the documents
     are scanned once per block without a shuffle.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col("text").alias("text")).where("text is not null")
+    docs = docs.select(F.col(id_column).alias("id"), folded(F.col(text_column)).alias("text"))
+    items = benchmark.select(F.col(item_column).cast("long").alias("item"), folded(F.col("text")).alias("text")).where("text is not null")
     blocks = (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     schema = f"`{id_column}` {docs.schema['id'].dataType.simpleString()}, `{item_column}` long, matched_words int, item_words int, coverage double"
     found = None

@@ -129,6 +129,15 @@ def test_leaks_whole_reordered_and_partial(spark):
     assert decontamination.benchmark_leaks(docs.limit(0), benchmark).collect() == []
 
 
+def test_leaks_in_capitals_with_accents(spark):
+    item = "Où l'été s'achève, größere Straßen führen über Äcker; el niño soñó"
+    docs = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item)], "doc_id long, text string")
+    for text in (item, item.upper()):
+        benchmark = spark.createDataFrame([(7, text)], "item_id long, text string")
+        found = decontamination.benchmark_leaks(docs, benchmark).collect()
+        assert sorted((r["doc_id"], r["item_id"], r["coverage"]) for r in found) == [(1, 7, 1.0), (2, 7, 1.0), (3, 7, 1.0)]
+
+
 def test_tiling_marks_the_longest_match_first():
     # Runs of two words: places 0-4 match as one run of six, places 3-4 also elsewhere.
     import numpy as np
