@@ -15,15 +15,12 @@ from segmint.llm import decontamination, mixing, ngram_join, sharding, toxicity
 from segmint.llm.idlists import short
 from segmint.sources.workspace import written_copy
 
-#: Documents that score as much or more are rejected.
-TOXIC_FROM = 0.7
-
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject abusive documents; the lexicon comes from a sample of the labelled texts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     trie = toxicity.learn_lexicon(docs, labels)
-    return toxicity.with_toxicity(docs, trie).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return toxicity.with_toxicity(docs, trie).where(F.col("toxicity") < toxicity.TOXIC_FROM).select(docs.columns)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

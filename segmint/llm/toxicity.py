@@ -9,11 +9,13 @@ marks or next to a word of reporting it weighs less than plain abuse.
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,31 @@ LEXICON_ENTRIES = 5_000
 STEM_LETTERS = (4, 5, 6, 7)
 #: Shorter words and all word beginnings must match letter by letter.
 FUZZY_LETTERS = 5
-#: Most evidence that one find can give, and evidence at which a document is as likely toxic as not.
-#: One find alone never decides.
-MOST_EVIDENCE, EVEN_EVIDENCE = 5.0, 7.0
+#: Documents that score as much or more count as toxic.
+TOXIC_FROM = 0.7
+#: Evidence at which a document is as likely toxic as not, where labelled texts do not tell.
+EVEN_EVIDENCE = 7.0
+#: One labelled text in this many is left out of the lexicon and tells how much evidence a toxic document needs.
+FIT_EVERY = 5
 #: Words before and after a find that its weight depends on.
 WINDOW = 6
 
 WORD = re.compile(r"\w+")
-QUOTES = "\"'«»„“”‘’"
+#: Opening and closing marks that belong together.  As most marks can be either, or an apostrophe, they open at the
+#: beginning of a word and close at an end.
+_MARKS = ('""', "''", "‘’", "‚‘", "“”", "„“", "„”", "«»", "»«", "‹›", "›‹")
+#: Short forms that begin with an apostrophe, which then opens no quotation.
+_ELIDED = r"(?!(?:em|im|er|tis|twas|til|till|cause|cuz|cos|bout|round|n|\d\ds?)\b)"
+
+
+def _quotation(opening: str, closing: str) -> str:
+    if opening in "«‹":  # French sets spaces inside these marks
+        return rf"(?<![\w.!?]){opening}[^{opening}{closing}]*{closing}"
+    elided = _ELIDED if opening == "'" else ""
+    return rf"(?<!\w){opening}(?=\S){elided}(?:[^{opening}{closing}]|(?<=\w){closing}(?=\w))*(?<=\S){closing}(?!\w)"
+
+
+QUOTATIONS = [re.compile(_quotation(*marks)) for marks in _MARKS]
 #: Words of reporting: near them a term is more likely cited than meant.
 REPORTING = frozenset("said says called calling quote quoted quotes wrote word term insult slur dit mot sagte wort dijo palabra".split())
 
@@ -46,10 +65,14 @@ class LexiconTrie:
 
     END = ""
 
-    def __init__(self, terms: list[tuple[str, bool, float]], known: frozenset[str] = frozenset()):
-        """``terms`` are (letters, is a word beginning, weight); ``known`` are harmless words that look like terms."""
+    def __init__(self, terms: list[tuple[str, bool, float]], known: frozenset[str] = frozenset(), even: float = EVEN_EVIDENCE):
+        """``terms`` are (letters, is a word beginning, weight); ``known`` are harmless words that look like terms.
+
+        ``even`` is the evidence at which a document is as likely toxic as not.
+        """
         self.root: dict = {}
         self.known = known
+        self.even = even
         self.stems = {t: weight for t, stem, weight in terms if stem}
         self.words = {t: weight for t, stem, weight in terms if not stem}
         self.stem_lengths = sorted({len(t) for t in self.stems})
@@ -96,17 +119,28 @@ class LexiconTrie:
         return None
 
 
-def _context(text: str, spans: list[tuple[int, int]], words: list[str], i: int) -> float:
-    """Weight of the find at word ``i``: cited terms count a quarter, reported ones half."""
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Begin and end of every quotation, its marks included; apostrophes inside words are none."""
+    return sorted(m.span() for marks in QUOTATIONS for m in marks.finditer(text))
+
+
+def _context(quoted: list[tuple[int, int]], spans: list[tuple[int, int]], words: list[str], i: int) -> float:
+    """Weight of the find at word ``i``: cited terms count a quarter, reported ones half.
+
+    A term is cited when both marks of a quotation around it are within the window.
+    """
     start, end = spans[i]
     low, high = max(0, i - WINDOW), min(len(words), i + WINDOW + 1)
-    if any(c in QUOTES for c in text[spans[low][0] : start]) and any(c in QUOTES for c in text[end : spans[high - 1][1] + 1]):
+    earliest = spans[low - 1][1] if low else 0
+    latest = spans[high][0] if high < len(words) else math.inf
+    around = quoted[bisect.bisect_left(quoted, (earliest,)) : bisect.bisect_left(quoted, (start,))]
+    if any(end < close <= latest for _, close in around):
         return 0.25
     return 0.5 if REPORTING.intersection(words[low:high]) else 1.0
 
 
-def text_score(text: str | None, trie: LexiconTrie, seen: dict[str, float]) -> float:
-    """Toxicity from 0 to 1; ``seen`` remembers the weight of words between calls."""
+def text_evidence(text: str | None, trie: LexiconTrie, seen: dict[str, float]) -> float:
+    """Sum of the weights of all finds; ``seen`` remembers the weight of words between calls."""
     lowered = (text or "").lower()
     words = WORD.findall(lowered)
     found = set()
@@ -119,23 +153,30 @@ def text_score(text: str | None, trie: LexiconTrie, seen: dict[str, float]) -> f
     if not found:
         return 0.0
     spans = [m.span() for m in WORD.finditer(lowered)]
-    evidence = sum(seen[w] * _context(lowered, spans, words, i) for i, w in enumerate(words) if w in found)
-    return 1.0 / (1.0 + math.exp(EVEN_EVIDENCE - min(evidence, 100.0)))
+    quoted = quotations(lowered)
+    return sum(seen[w] * _context(quoted, spans, words, i) for i, w in enumerate(words) if w in found)
+
+
+def text_score(text: str | None, trie: LexiconTrie, seen: dict[str, float]) -> float:
+    """Toxicity from 0 to 1, 0 without a find; ``seen`` as in :func:`text_evidence`."""
+    evidence = text_evidence(text, trie, seen)
+    return 1.0 / (1.0 + math.exp(trie.even - min(evidence, 100.0))) if evidence else 0.0
 
 
 def _uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every word and word beginning of the texts with the word before it: term, stem, before, toxic."""
+    """Every word with the word before it, every word beginning with its word: term, stem, beside, toxic."""
     for batch in batches:
         uses = set()
         for text, toxic in zip(batch["text"], batch["toxic"]):
             before = 0
             for word in WORD.findall((text or "").lower()):
+                own = zlib.crc32(word.encode()) & 0xFFFF
                 uses.add((word, False, before, toxic))
                 for n in STEM_LETTERS:
                     if len(word) > n:
-                        uses.add((word[:n], True, before, toxic))
-                before = zlib.crc32(word.encode()) & 0xFFFF
-        yield pd.DataFrame(list(uses), columns=["term", "stem", "before", "toxic"])
+                        uses.add((word[:n], True, own, toxic))
+                before = own
+        yield pd.DataFrame(list(uses), columns=["term", "stem", "beside", "toxic"])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", size: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -151,19 +192,52 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     return texts.join(F.broadcast(picked), ["id", "digest"]).select("text", "toxic").distinct()
 
 
+def _evidence(trie: LexiconTrie):
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict[str, float] = {}
+        for batch in batches:
+            yield pd.DataFrame({"evidence": [float(text_evidence(t, trie, seen)) for t in batch["text"]], "toxic": batch["toxic"]})
+
+    return weigh
+
+
+def fitted_even(rows: list[tuple[float, int]]) -> float:
+    """``even`` of a lexicon for which TOXIC_FROM best parts toxic from harmless texts; rows are (evidence, toxic).
+
+    The share of toxic texts missed and that of harmless texts rejected weigh
+    alike; the limit lies halfway between neighbouring texts, as low as it can.
+    It is never above EVEN_EVIDENCE, which also holds where no toxic text has
+    evidence or no harmless one is given.
+    """
+    toxic = np.sort([e for e, t in rows if t])
+    harmless = np.sort([e for e, t in rows if not t])
+    if not len(harmless) or not len(toxic) or not toxic[-1]:
+        return EVEN_EVIDENCE
+    steps = np.unique([0.0, *toxic, *harmless])
+    limits = (steps[1:] + steps[:-1]) / 2
+    errors = np.searchsorted(toxic, limits) / len(toxic) + 1 - np.searchsorted(harmless, limits) / len(harmless)
+    return min(EVEN_EVIDENCE, float(limits[np.argmin(errors)]) - math.log(TOXIC_FROM / (1 - TOXIC_FROM)))
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> LexiconTrie:
     """Learn abusive terms from documents whose id has a ``toxic`` label of 0 or 1.
 
-    A term counts once per word that stands before it, so copies of a document
-    add nothing.  It enters the lexicon when most of its uses are in toxic
-    documents, so many that chance would hardly produce one such term.  Its weight
-    is the logarithm of how much likelier a toxic document uses it.  Without
+    A word counts once per word that stands before it, so copies of a document
+    add nothing; a word beginning counts once per word that has it, so that
+    "path" is no term for the sake of "pathetic" alone.  A term enters the lexicon
+    when most of its uses are in toxic documents, so many that chance would
+    hardly produce one such term.  Its weight is the logarithm of how much
+    likelier a toxic document uses it, as far as the number of uses proves it:
+    one well-proven term can decide alone.  Labelled texts that the lexicon is
+    not learned from tell how much evidence makes a document toxic.  Without
     labels the lexicon is empty and every score is 0.
 
     Uses a sample of SAMPLE_DOCUMENTS different texts; rows with a null label are
     left out.
     """
-    uses = labelled_sample(docs, labels, id_column).mapInPandas(_uses, "term string, stem boolean, before int, toxic int").distinct()
+    sample = written_copy(labelled_sample(docs, labels, id_column))
+    fits = F.crc32("text") % FIT_EVERY == 0
+    uses = sample.where(~F.coalesce(fits, F.lit(False))).mapInPandas(_uses, "term string, stem boolean, beside int, toxic int").distinct()
     counts = uses.groupBy("term", "stem").agg(F.sum("toxic").alias("abusive"), F.sum(1 - F.col("toxic")).alias("harmless"))
     counts = counts.persist()
     try:
@@ -172,10 +246,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id")
             return LexiconTrie([])
         base = totals[0] / (totals[0] + totals[1])
         least = max(3, math.ceil(math.log(totals[2] / 0.05) / -math.log(base)))
-        odds = F.log((F.col("abusive") + 0.5) / (F.col("harmless") + 0.5)) + math.log(totals[1] / totals[0])
-        weight = F.least(F.lit(MOST_EVIDENCE), odds)
+        # What the counts prove at least: toxic uses less their chance error, and three harmless uses that the sample may have missed.
+        proven = F.greatest(F.col("abusive") - 1.64 * F.sqrt("abusive"), F.lit(0.5)) / (F.col("harmless") + 3)
+        odds = F.greatest(F.log(proven) + math.log(totals[1] / totals[0]), F.lit(0.1))
         picked = counts.where(F.col("abusive") >= least + F.col("harmless"))
-        picked = picked.select("term", "stem", weight.alias("weight"), "abusive").orderBy(F.desc("abusive"), "term").limit(LEXICON_ENTRIES)
+        picked = picked.select("term", "stem", odds.alias("weight"), "abusive").orderBy(F.desc("abusive"), "term").limit(LEXICON_ENTRIES)
         terms = [(r["term"], r["stem"], r["weight"]) for r in picked.collect()]
         trie = LexiconTrie(terms)
         harmless = counts.where("not stem and harmless > 0").select("term")
@@ -185,7 +260,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id")
                 yield batch[[trie.weight(w) > 0 for w in batch["term"]]]
 
         known = harmless.mapInPandas(alike, "term string").limit(LEXICON_ENTRIES).collect()
-        return LexiconTrie(terms, frozenset(r["term"] for r in known))
+        trie = LexiconTrie(terms, frozenset(r["term"] for r in known))
+        trie.even = fitted_even([tuple(r) for r in sample.where(fits).mapInPandas(_evidence(trie), "evidence double, toxic int").collect()])
+        return trie
     finally:
         counts.unpersist()
 
@@ -219,5 +296,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     trie = learn_lexicon(docs.where(~held_out()), labels)
     return with_toxicity(docs, trie, keep=["doc_id"]).select(
-        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
     )

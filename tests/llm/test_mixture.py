@@ -32,6 +32,33 @@ def test_misspelled_terms_and_citations():
     assert score('he said "you moron, you clown" to them') < 0.1
 
 
+def test_apostrophes_are_no_quotation_marks():
+    trie = toxicity.LexiconTrie([("moron", False, 5.0), ("clown", False, 5.0)])
+    # Made-up abuse for the test.
+    meant = [
+        "you're a moron, a clown, and you don't deserve respect",
+        "l'autre moron, c'est le clown d'ici",
+        "tell 'em, moron, you fuckin' clown",
+        '"hello" moron clown "goodbye"',
+        "« a » moron clown « b »",
+        "“a” moron clown “b”",
+    ]
+    assert min(toxicity.text_score(text, trie, {}) for text in meant) > 0.9
+    cited = ['"moron, clown"', "'you're a moron, clown'", "‘you’re a moron, clown’", "« moron clown »", "„moron clown“", "»moron clown«"]
+    assert max(toxicity.text_score(text, trie, {}) for text in cited) < 0.1
+
+
+def test_one_well_proven_term_decides(spark):
+    # Made-up documents for the test: "pathetic" is in every toxic one, "dolt" in a few of them.
+    rows = [(i, f"a{i} pathetic b{i}" + f" c{i} dolt" * (i < 40), 1) for i in range(300)] + [(i, f"a{i} fine b{i}", 0) for i in range(300, 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    trie = toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    score = lambda text: toxicity.text_score(text, trie, {})
+    assert score("how pathetic") >= toxicity.TOXIC_FROM
+    assert trie.weight("pathetic") > trie.weight("dolt") > 0
+    assert score("the path") == score("fine") == 0
+
+
 def test_odd_rows_get_a_toxicity(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (None, "", None), (2, "moron " * 50_000, 1.0)], "doc_id long, text string, toxicity double")
     scores = [r["toxicity"] for r in toxicity.with_toxicity(docs, toxicity.LexiconTrie([("moron", False, 5.0)])).collect()]
