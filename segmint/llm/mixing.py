@@ -75,7 +75,7 @@ def poisson_mixture(
     steps = source_rates(docs, source_column, text_column, weights, flatten).select(
         F.col("source").alias("_source"), F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("_steps")
     )
-    chance = F.pmod(F.xxhash64(F.lit(seed), id_column, source_column), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chance = F.pmod(F.xxhash64(F.lit(seed), id_column, source_column, text_column), F.lit(1 << 53)) / F.lit(float(1 << 53))
     rows = docs.select(F.struct(*names).alias("row"), F.col(source_column).alias("_of"), chance.alias("_chance"), F.xxhash64(id_column, text_column).alias("_key"))
     rows = rows.join(short(steps), F.col("_of").eqNullSafe(F.col("_source")))
     copies = F.coalesce(F.size(F.filter("_steps", lambda p: p <= F.col("_chance"))), F.lit(0))

@@ -102,6 +102,13 @@ def test_mixture_meets_its_weights(spark):
     assert mixing.poisson_mixture(docs, {}).collect() == []
 
 
+def test_documents_without_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "s") for i in range(1000)], "doc_id long, text string, source string")
+    copies = Counter(r["text"] for r in mixing.poisson_mixture(docs).collect())
+    assert len(copies) == pytest.approx(632, abs=60)  # one copy each on average leaves out 1 in e
+    assert len(set(copies.values())) > 2
+
+
 @pytest.mark.parametrize("rows", [0, 1, 5, 8, 12_003])
 def test_shards_hold_the_mixture(spark, rows):
     data = [(i, None if i % 7 == 0 else "hot" if i % 3 else f"s{i % 5}", "old") for i in range(rows)]
