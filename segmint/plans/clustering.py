@@ -272,9 +272,8 @@ def hierarchical_fit(points: DataFrame, k: int, micro: int = 200, seed: int = 12
     m = km.count_distinct_points(points, Z, micro)
     pool = km.candidate_pool(points, Z, seed, max(km.LEAST_POOL, m))
     runs = km.random_starts(pool, m, 1, seed)
-    km.run_lloyd(points, Z, runs, max_iter=30)
-    centres = runs[0].centres
-    sizes = runs[0].sizes if runs[0].sizes is not None else np.ones(m)
+    km.converge(points, Z, runs)
+    centres, sizes = runs[0].centres, runs[0].sizes
     keep = sizes > 0
     centres, sizes = centres[keep], sizes[keep]
     merges = hier.average_linkage(centres, sizes)

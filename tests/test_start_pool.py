@@ -16,6 +16,16 @@ def test_rare_points_can_start_a_run(spark):
     assert len(np.unique(centres)) == 5
 
 
+def test_micro_clusters_converge(spark):
+    # k-means takes 67 steps for these points on a line.
+    line = np.random.default_rng(5).random(600) * 6
+    rows = [(str(i), float(x), *[0.0] * (len(clustering.Z) - 1)) for i, x in enumerate(line)]
+    points = spark.createDataFrame(rows, ["customer_id", *clustering.Z]).coalesce(1).cache()
+    centres = clustering.hierarchical_fit(points, 3, micro=8)[0][:, 0]
+    nearest = np.abs(line[:, None] - centres).argmin(axis=1)
+    assert np.allclose(centres, [line[nearest == j].mean() for j in range(8)])
+
+
 def test_a_later_fit_leaves_earlier_results_readable(spark):
     data_dir = scale_dir("sf0.001")
     centres = clustering.segment_centres(spark, data_dir)
