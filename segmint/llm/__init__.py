@@ -13,6 +13,9 @@ chat turns, together with the job that applies it to a folder of tables:
 * ``secret_scan``     - credentials and high-entropy strings
 * ``mixing``          - sources repeated or thinned to target weights
 * ``warc``            - web archives written and read in chunks
+* ``token_files``     - token ids as flat binary files that map into memory
+* ``token_alignment`` - tokens of two tokenizers that belong together
+* ``source_audit``    - how far the wording of each source departs from the others
 
 Nothing outside this subpackage imports it.
 """
