@@ -28,13 +28,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm.token_files import KNOWN_WORDS, ByteLevelEncoder, portions, tokenizer_file
+from segmint.llm.token_files import ByteLevelEncoder, portions, tokenizer_file
 from segmint.sources.workspace import written_copy
 
 #: Ranges of second-side ids that runs are dealt into; a task unpacks one range at a time.
 RANGES = 16
 #: Links held before a block of documents is written out.
-BLOCK_LINKS = 4_000_000
+BLOCK_LINKS = 1_000_000
+#: Words remembered at most before the memory starts anew.
+KNOWN_WORDS = 400_000
 
 #: Neither side joins a space to a letter before it, so texts can be cut here.  Runs of spaces stay whole.
 _WORD_START = re.compile(" (?<=[^ ▁] )(?=[^\\s▁])")
@@ -77,7 +79,8 @@ class PairAligner:
         words, b_ids = [w for w, ok in zip(words, whole) if ok], [ids for ids, ok in zip(b_ids, whole) if ok]
         if not words:
             return
-        a, b = self.a.ids(" " + " ".join(words)), np.fromiter(chain.from_iterable(b_ids), np.int64)
+        a = np.frombuffer(b"".join([self.a.ids(" " + w) for w in words]), f"<u{self.a.width}")
+        b = np.fromiter(chain.from_iterable(b_ids), np.int64)
         a_ends, b_ends = np.cumsum(self.a.bytes_of[a]), np.cumsum(self.b_lengths[b])
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         shared, last_a, last_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
@@ -106,14 +109,12 @@ class PairAligner:
         ``sizes`` counts A tokens, B tokens and groups per text; ``links`` holds
         B id << 32 | A id per link and ``owners`` the number of the text it is in.
         """
+        self.a.forget(KNOWN_WORDS)
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         cut = [_WORD_START.split(text) if text else [] for text in texts]
         new = [w for w in set(chain.from_iterable(cut)) if w not in self.known]
-        self._learn([w for w in new if not w[0].isspace()])
-        for word in new:
-            if word[0].isspace():  # it would run into the word before it
-                self._learn([word])
+        self._learn(new)
         counts = np.array([len(words) for words in cut])
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
         owner = np.repeat(np.arange(len(texts)), counts)

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,9 +38,31 @@ NO_ID = -(1 << 63)
 #: Ids are encoded and read back in portions of about this many bytes.
 PORTION_BYTES = 4 << 20
 #: Words remembered at most before the memory starts anew.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_000_000
 
 _WORD_START = re.compile(r" (?=\S)")
+#: How byte-level tokenizers cut a text into pieces that are encoded one by one.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Characters whose classes are the same in all versions of Unicode; other words go through the whole tokenizer.
+_SETTLED = re.compile(r"[\n -~¡-ɏ‐-‧‰-⁞€]*")
+
+
+def byte_alphabet() -> dict[int, int]:
+    """The character that byte-level tokenizers write for each byte: itself if it is printable, else the next free one from 256 on."""
+    printable = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+class _Memory(dict):
+    """Answers of ``make``, each computed once."""
+
+    def __init__(self, make):
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
 
 
 class ByteLevelEncoder:
@@ -47,6 +70,7 @@ class ByteLevelEncoder:
 
     Such a tokenizer starts a new piece at every space that a word follows, so the
     ids of a text are those of its words, each with the space before it.
+    ``plain_specials`` makes the names of control tokens ordinary text.
     """
 
     def __init__(self, model: str, plain_specials: bool = False):
@@ -54,36 +78,37 @@ class ByteLevelEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = plain_specials
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) if names and not plain_specials else r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self.bytes_of[i] = len(token)  # byte-level tokens have one character per byte
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=f"<u{self.width}")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each after a space, in one go."""
-        ids = self.ids(" " + " ".join(words))
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        cuts = (np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1) * self.width
-        data, begin = ids.tobytes(), 0
-        for word, end in zip(words, cuts.tolist()):
-            self.known[word] = data[begin:end]
-            begin = end
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        cut = [_WORD_START.split(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known = self.known
-        new = [w for w in {w for words in cut for w in words[1:]} if w not in known]
-        if new:
-            self._learn(new)
-        return [self.ids(words[0]).tobytes() + b"".join(map(known.__getitem__, words[1:])) for words in cut]
+        self.alphabet = byte_alphabet()
+        self.pieces = _Memory(self._piece)
+        self.words = _Memory(lambda word: self.ids(" " + word))
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.alphabet)
+        return b"".join([token.id.to_bytes(self.width, "little") for token in self.tokenizer.model.tokenize(letters)])
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a short text, each ``width`` bytes wide."""
+        if _SETTLED.fullmatch(text) and not self.special.search(text):
+            return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
+
+    def forget(self, limit: int = KNOWN_WORDS) -> None:
+        """Start the memory anew when it holds more than ``limit`` words."""
+        if len(self.words) + len(self.pieces) > limit:
+            self.words.clear()
+            self.pieces.clear()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        first, *words = _WORD_START.split(text)
+        return self.ids(first) + b"".join(map(self.words.__getitem__, words))
 
 
 def portions(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -115,7 +140,8 @@ def write_token_files(docs: DataFrame, path: str, model: str) -> None:
         for batch in batches:
             ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
             for first, texts in portions(batch.column(1)):
-                data = encoder.encode(texts)
+                encoder.forget()
+                data = list(map(encoder.encode, texts))
                 records = np.empty(len(data), RECORD)
                 records["doc_id"] = ids[first : first + len(data)]
                 records["end"] = end + np.cumsum([len(d) // encoder.width + 1 for d in data])
