@@ -8,8 +8,9 @@ from the sizes of their size band.  The shingle domain is cut into more than
 
 Large groups of copies never become all pairs.  Sets that share a signature
 are first compared with the smallest member only.  What is then still apart is
-told apart by parity sketches, a lower bound on the difference of two sets, and
-only the few pairs left are compared shingle by shingle.
+told apart by parity sketches, a lower bound on the difference of two sets.
+Components that sketches cannot tell apart are compared shingle by shingle, and
+every comparison gives out only as many links as it takes to connect its members.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from segmint.sources.workspace import written_copy
 
 #: Up to this many differing shingles, signatures cover pairs of parts.
 PAIRED_DIFFERENCES = 12
-#: Members of one signature compared in one go; more are dealt out as tiles.
+#: Members of one signature, and elements of all sets of one cluster, compared in one go; more are dealt out as tiles.
 TILE = 20_000
+TILE_ELEMENTS = 4_000_000
 
 
 class SizeBands:
@@ -255,56 +257,114 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "hashes_a", "hashes_b").mapInArrow(exact, "src long, dst long")
 
 
-def _still_apart(shared: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature, lie in different components and may be similar: a, b."""
-    placed = shared.select("sig", "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = written_copy(placed)
-    mixed = placed.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    mixed = mixed.where("low <> high").select("sig", F.ceil(F.col("members") / TILE).cast("int").alias("tiles"))
-    rows = placed.join(mixed, "sig").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+def _merging(labels: np.ndarray, i: int, near: np.ndarray) -> np.ndarray:
+    """One of the members ``near`` per label other than that of ``i``; their groups take the label of ``i``."""
+    near = near[labels[near] != labels[i]]
+    others, first = np.unique(labels[near], return_index=True)
+    labels[np.isin(labels, others)] = labels[i]
+    return near[first]
+
+
+def _maybe_close(percent: int):
+    """Compare the sketches of a group's members: pairs that may be similar, as few as connect them."""
+
+    def compare(labels, tiles, sizes, sketches):
+        width = min(map(len, sketches))
+        sketches = np.stack([fold(sketch, width) for sketch in sketches])
+        for i in range(len(labels) - 1):
+            j = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
+            j = j[(tiles[j] != tiles[i]) | (tiles[0] == tiles[-1])]
+            j = j[np.minimum(sizes[j], sizes[i]) * 100 >= percent * np.maximum(sizes[j], sizes[i])]
+            apart = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1)
+            for k in _merging(labels, i, j[apart <= (100 - percent) * (sizes[j] + sizes[i]) // (100 + percent)]):
+                yield i, k
+
+    return compare
+
+
+def _surely_close(percent: int):
+    """Compare the whole sets of a group's members: similar pairs, as few as connect them."""
+
+    def compare(labels, tiles, sizes, sets):
+        element = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(element, kind="stable")]
+        first = np.concatenate(([0], np.cumsum(np.bincount(element))))
+        ends = np.cumsum(sizes)
+        # Every pair across groups has a member outside the largest group.
+        largest = labels == np.argmax(np.bincount(labels))
+        for i in np.flatnonzero(~largest):
+            if (labels == labels[i]).all():
+                break
+            own = element[ends[i] - sizes[i] : ends[i]]
+            counts = first[own + 1] - first[own]
+            places = np.repeat(first[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            both = np.bincount(holder[places], minlength=len(sets))
+            for k in _merging(labels, i, np.flatnonzero(100 * both >= percent * (sizes + sizes[i] - both))):
+                yield i, k
+
+    return compare
+
+
+def _across(rows: DataFrame, compare, column: str) -> DataFrame:
+    """Pairs of a group's members in different components, found by ``compare``.
+
+    ``rows`` has group, tiles, id, component, n and data.  A group of several
+    tiles is compared tile by tile, so that no task holds more than two of them.
+    A task gives out fewer pairs than there are members, however many are close.
+    Returns ``column`` (id or component) of both members as src and dst.
+    """
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    rows = rows.select("sig", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "component")
-    rows = rows.join(sets.select("id", "n", "sketch"), "id").repartition("sig", "low", "high")
-    rows = rows.sortWithinPartitions("sig", "low", "high").select("sig", "low", "high", "tile", "id", "component", "n", "sketch")
+    rows = rows.select("group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "component", "n", "data")
+    rows = rows.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "tile")
 
-    def compare(key, members):
-        low, high = key[1:]
+    def pairs(members):
         tiles, ids, components, sizes = (np.array([m[i] for m in members], dtype=np.int64) for i in range(4))
-        width = min(len(m[4]) for m in members) // 8
-        sketches = np.stack([fold(np.frombuffer(m[4], np.uint64), width) for m in members])
-        for i in range(len(ids) - 1):
-            j = np.flatnonzero(components[i + 1 :] != components[i]) + i + 1
-            if low != high:
-                j = j[tiles[j] != tiles[i]]
-            total = sizes[j] + sizes[i]
-            j = j[(np.minimum(sizes[j], sizes[i]) * 100 >= percent * np.maximum(sizes[j], sizes[i]))]
-            total = sizes[j] + sizes[i]
-            apart = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1)
-            for k in j[apart <= (100 - percent) * total // (100 + percent)]:
-                yield min(int(ids[i]), int(ids[k])), max(int(ids[i]), int(ids[k]))
+        labels = np.unique(components, return_inverse=True)[1]
+        if labels.any():  # more than one component
+            named = ids if column == "id" else components
+            for i, k in compare(labels, tiles, sizes, [np.frombuffer(m[4], np.uint64) for m in members]):
+                yield int(named[i]), int(named[k])
 
     def scan(batches):
         key, members, out = None, [], set()
         for batch in batches:
-            for sig, low, high, *member in zip(*(c.to_pylist() for c in batch.columns)):
-                if (sig, low, high) != key:
-                    if len(members) > 1:
-                        out.update(compare(key, members))
-                    key, members = (sig, low, high), []
+            for group, low, high, *member in zip(*(c.to_pylist() for c in batch.columns)):
+                if (group, low, high) != key:
+                    out.update(pairs(members) if len(members) > 1 else ())
+                    key, members = (group, low, high), []
                 members.append(member)
             if len(out) > 100_000:
                 yield _pairs(out)
                 out = set()
-        if len(members) > 1:
-            out.update(compare(key, members))
+        out.update(pairs(members) if len(members) > 1 else ())
         if out:
             yield _pairs(out)
 
     def _pairs(out):
         a, b = np.array(sorted(out), dtype=np.int64).T
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["src", "dst"])
+
+    return rows.mapInArrow(scan, "src long, dst long").distinct()
+
+
+def _late_links(shared: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share a signature and are not connected yet, as edges: src, dst.
+
+    Sketches first tell which components may belong together at all.  Only the
+    sets of those are then compared in full, each component with the others of its cluster.
+    """
+    members = written_copy(sets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    placed = written_copy(shared.select(F.col("sig").alias("group"), "id").join(members.select("id", "component"), "id"))
+    mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    placed = placed.join(mixed.where("low <> high").select("group", "tiles"), "group")
+    placed = placed.join(members.select("id", "n", F.col("sketch").alias("data")), "id")
+    clusters = connected_components(_across(placed, _maybe_close(percent), "component"))
 
-    return rows.mapInArrow(scan, "a long, b long").distinct()
+    clusters = written_copy(clusters.select(F.col("id").alias("component"), F.col("component").alias("group")))
+    close = members.join(short(clusters), "component").select("group", "id", "component", "n", F.col("hashes").alias("data"))
+    tiles = close.groupBy("group").agg(F.ceil(F.sum("n") / TILE_ELEMENTS).cast("int").alias("tiles"))
+    return _across(close.join(tiles, "group"), _surely_close(percent), "id")
 
 
 def ngram_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -333,7 +393,7 @@ def ngram_components(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     stars = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = written_copy(_linked(stars, sets, percent))
-    late = _linked(_still_apart(shared, connected_components(links), sets, percent), sets, percent)
+    late = _late_links(shared, connected_components(links), sets, percent)
     groups = connected_components(copies.union(links).union(late))
     return (
         profile.join(groups, "id", "left")

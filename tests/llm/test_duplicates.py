@@ -144,3 +144,31 @@ def test_tiling_marks_the_longest_match_first():
 
     text, item = np.array([0, 1, 2, 3, 4, 10, 11]), np.array([0, 1, 2, 3, 4, 3, 4])
     assert decontamination.tiled_words(text, item, 2) == 6
+
+
+@pytest.mark.parametrize("size", [60, 240])
+def test_near_copies_give_fewer_links_than_members(size):
+    import numpy as np
+
+    rng = np.random.default_rng(size)
+    base = rng.integers(0, 1 << 62, 100).astype(np.uint64)
+    sets = []
+    for _ in range(size):  # about as many pairs above as below the threshold
+        own = base.copy()
+        own[rng.choice(100, 6, replace=False)] = rng.integers(0, 1 << 62, 6).astype(np.uint64)
+        sets.append(np.unique(own))
+    sizes, labels, tiles = np.array([len(s) for s in sets]), np.arange(size), np.zeros(size, np.int64)
+
+    def joined(pairs):
+        group = list(range(size))
+        for i, k in pairs:
+            group = [group[i] if g == group[k] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == own) for own in group}
+
+    both = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    close = [(i, k) for i in range(size) for k in range(i) if 100 * both[i][k] >= 80 * (sizes[i] + sizes[k] - both[i][k])]
+    found = list(ngram_join._surely_close(80)(labels.copy(), tiles, sizes, sets))
+    assert len(close) > 5 * size > 5 * len(found)
+    assert joined(found) == joined(close)
+    maybe = list(ngram_join._maybe_close(80)(labels.copy(), tiles, sizes, [ngram_join.parity_sketch(s) for s in sets]))
+    assert len(maybe) < size and all(any(own <= wide for wide in joined(maybe)) for own in joined(close))
