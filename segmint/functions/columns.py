@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from segmint.schema import ACTIVE, INACTIVE
 
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -85,8 +86,8 @@ def not_in(c, values) -> Column:
 
 
 def trimmed_id(c="customer_id") -> Column:
-    """Customer key without surrounding spaces."""
-    return F.trim(col(c))
+    """Customer key without surrounding white space of any kind."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 @F.pandas_udf(T.StringType())

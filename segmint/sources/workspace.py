@@ -31,8 +31,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """Short stable tag of an input folder, so outputs of different inputs never collide."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    """Short stable tag of an input folder, so outputs of different inputs never collide.
+
+    Only local paths depend on the working directory; locations like ``s3://...`` stand as they are.
+    """
+    location = data_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+    return hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
 
 
 def table_location(spark: SparkSession, data_dir: str, table: str) -> str:
