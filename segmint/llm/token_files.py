@@ -87,11 +87,22 @@ class ByteLevelEncoder:
             self.bytes_of[i] = len(token)  # byte-level tokens have one character per byte
         self.alphabet = byte_alphabet()
         self.pieces = _Memory(self._piece)
-        self.words = _Memory(lambda word: self.ids(" " + word))
+        self.words = _Memory(self._word)
+        self.written = [i.to_bytes(self.width, "little") for i in range(len(self.bytes_of))]
+        self.tokenize = self.tokenizer.model.tokenize
 
     def _piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.alphabet)
-        return b"".join([token.id.to_bytes(self.width, "little") for token in self.tokenizer.model.tokenize(letters)])
+        return b"".join([self.written[token.id] for token in self.tokenize(letters)])
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word and the space before it."""
+        if word.isascii():  # most words are one piece, or two with the mark after them
+            if word.isalpha():
+                return self.pieces[" " + word]
+            if word[:-1].isalpha() and word[-1] in ",.;:!?":
+                return self.pieces[" " + word[:-1]] + self.pieces[word[-1]]
+        return self.ids(" " + word)
 
     def ids(self, text: str) -> bytes:
         """The ids of a short text, each ``width`` bytes wide."""
