@@ -7,9 +7,6 @@ for jobs about an existing segmentation, the labels of a published run
 
 from __future__ import annotations
 
-import time
-import uuid
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +19,7 @@ from segmint.operators.medoids import sample_medoids
 from segmint.plans.enrich import labels_for
 from segmint.plans.features import features_table
 from segmint.schema import Z_COLUMNS
-from segmint.sources.workspace import table_location
+from segmint.sources.runs import publish_run
 
 Z = Z_COLUMNS
 
@@ -91,20 +88,8 @@ def kmeans_multistart(spark: SparkSession, data_dir: str, k: int = 5, starts: in
 def kmeans_segment_run(spark: SparkSession, data_dir: str, k: int = 5, starts: int = 1000, seed: int = 1234):
     """Fit k-means and publish the labels as a new run (fresh run id and timestamp)."""
     labels = kmeans_labels(spark, data_dir, k, starts, seed).select("customer_id", "segment")
-    run_id = uuid.uuid4().int & ((1 << 62) - 1)
-    published = labels.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "customer_id",
-        "segment",
-        F.date_trunc("second", F.current_timestamp()).alias("assigned_at"),
-    )
-    path = table_location(spark, data_dir, "segment_runs")
-    published.write.mode("append").partitionBy("run_id").parquet(path)
-    return (
-        spark.read.parquet(path)
-        .where(F.col("run_id") == F.lit(run_id))
-        .select("customer_id", F.col("segment").cast("int"))
-    )
+    run_id = publish_run(labels, data_dir)
+    return labels_for(spark, data_dir, run_id)
 
 
 def wss_curve(spark: SparkSession, data_dir: str, k_max: int = 10, starts: int = 25, seed: int = 1234):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from segmint.functions.columns import activity_status, average_ticket
 from segmint.sources import tables
 from segmint.sources.ledger import current_ledger
+from segmint.sources.runs import published_run
 from segmint.sources.workspace import materialize, table_location
 
 MAX_LOOKUP_ROWS = 1_000_000
@@ -64,14 +65,19 @@ def run_labels(assignments: DataFrame, run_id: int) -> DataFrame:
     )
 
 
+def latest_delivered_run(spark: SparkSession, data_dir: str) -> int:
+    runs = latest_runs(tables.segment_assignments(spark, data_dir), 1)
+    if not runs:
+        raise ValueError("segment_assignments holds no run")
+    return runs[0]
+
+
 def labels_for(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    assignments = tables.segment_assignments(spark, data_dir)
+    """(customer_id, segment) of a run that was delivered or published by a job; default the latest delivered one."""
     if run_id is None:
-        runs = latest_runs(assignments, 1)
-        if not runs:
-            raise ValueError("segment_assignments holds no run")
-        run_id = runs[0]
-    return run_labels(assignments, run_id)
+        run_id = latest_delivered_run(spark, data_dir)
+    published = published_run(spark, data_dir, run_id)
+    return run_labels(tables.segment_assignments(spark, data_dir) if published is None else published, run_id)
 
 
 def category_lookup(categories: DataFrame) -> DataFrame:

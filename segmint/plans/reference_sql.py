@@ -2,7 +2,7 @@
 
 Each constant is a standalone query over the ledger tables registered as views
 under their own names (merchant_months, category_groups, segment_assignments,
-ledger_deliveries).  The test suite runs them in DuckDB and compares the rows
+ledger_deliveries, account_closures).  The test suite runs them in DuckDB and compares the rows
 with the Spark jobs.  They are written independently of the Spark code - the
 churn family, for example, uses a self-join instead of a window - so that the
 two implementations check each other.
@@ -578,3 +578,77 @@ SELECT "column", 'text', (SELECT count(*) FROM merchant_months), missing,
        NULL, NULL, NULL, NULL, NULL, NULL
 FROM text
 """
+
+# Every pair of an active month and the next one, with later active months looked up by subquery.
+CLOSURE_CHURN_SQL = f"""
+WITH {ENRICHED_CTE},
+grid AS (
+  SELECT segment, period FROM (SELECT DISTINCT segment FROM e), (SELECT DISTINCT period FROM e)
+  WHERE period > (SELECT min(period) FROM e)),
+base AS (
+  SELECT a.segment, CAST(a.period + INTERVAL 1 MONTH AS DATE) AS period, a.customer_id,
+         coalesce(b.status = 'Inativo', false) AS churned,
+         EXISTS (SELECT 1 FROM e l WHERE l.customer_id = a.customer_id AND l.status = 'Ativo'
+                 AND l.period > a.period) AS again,
+         a.customer_id IN (SELECT customer_id FROM account_closures) AS closed
+  FROM e a LEFT JOIN e b
+    ON b.customer_id = a.customer_id AND b.period = CAST(a.period + INTERVAL 1 MONTH AS DATE)
+  WHERE a.status = 'Ativo'),
+counts AS (
+  SELECT g.segment, g.period, count(b.customer_id) AS active_base,
+         count(*) FILTER (WHERE b.churned) AS churned,
+         count(*) FILTER (WHERE b.churned AND b.again) AS returned,
+         count(*) FILTER (WHERE NOT b.again AND b.closed) AS closed,
+         count(*) FILTER (WHERE NOT b.again AND NOT b.closed) AS unresolved
+  FROM grid g LEFT JOIN base b USING (segment, period) GROUP BY g.segment, g.period)
+SELECT *, round_even(CASE WHEN active_base > 0 THEN 10000.0::DOUBLE * closed / active_base END, 0) / 100 AS closed_pct
+FROM counts
+"""
+
+# Customers joined to every age, instead of counted spans.
+CUSTOMER_SURVIVAL_SQL = f"""
+WITH {ENRICHED_CTE},
+final AS (SELECT max(period) AS month FROM e),
+lives AS (
+  SELECT customer_id, segment, min(joined_on) AS joined, min(period) AS first FROM e
+  GROUP BY customer_id, segment HAVING min(joined_on) IS NOT NULL),
+spans AS (
+  SELECT segment, greatest(date_diff('month', joined, first), 0) AS start,
+         date_diff('month', joined, CASE WHEN closed_on < month + INTERVAL 1 MONTH THEN closed_on ELSE month END) AS "end",
+         coalesce(closed_on < month + INTERVAL 1 MONTH, false) AS closed
+  FROM lives LEFT JOIN account_closures USING (customer_id), final),
+ages AS (
+  SELECT segment, CAST(age AS INTEGER) AS age_months, count(*) AS at_risk,
+         count(*) FILTER (WHERE closed AND age = "end") AS closed
+  FROM spans JOIN range(2000) r(age) ON age BETWEEN start AND "end"
+  GROUP BY segment, age)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY segment ORDER BY age_months) AS survival
+FROM ages
+"""
+
+# Every state is resolved from all rows loaded by then.
+MONTH_CLOSE_HISTORY_SQL = """
+WITH raw AS (
+  SELECT *, trim(customer_id) AS customer, CAST(date_trunc('month', loaded_at) AS DATE) AS loaded
+  FROM merchant_months),
+moments AS (SELECT DISTINCT period, loaded AS known_month FROM raw),
+states AS (
+  SELECT r.period, m.known_month, r.customer, r.margin, r.source_file, r.source_row
+  FROM moments m JOIN raw r ON r.period = m.period AND r.loaded <= m.known_month
+  QUALIFY row_number() OVER (PARTITION BY r.period, m.known_month, r.customer
+                             ORDER BY r.loaded_at DESC, r.source_file DESC, r.source_row DESC) = 1),
+previous AS (
+  SELECT *, lag(known_month) OVER (PARTITION BY period ORDER BY known_month) AS month_before,
+         max(known_month) OVER (PARTITION BY period) AS last_month
+  FROM moments),
+total AS (SELECT period, known_month, count(*) AS customers FROM states GROUP BY period, known_month)
+SELECT p.period, p.known_month, count(*) AS customers, sum(s.margin) AS margin,
+       count(*) FILTER (WHERE b.customer IS NULL OR (b.source_file, b.source_row) <> (s.source_file, s.source_row)) AS changed,
+       any_value(t.customers) - count(*) FILTER (WHERE (f.source_file, f.source_row) = (s.source_file, s.source_row)) AS unsettled
+FROM previous p
+JOIN states s ON s.period = p.period AND s.known_month = p.known_month
+LEFT JOIN states b ON b.period = p.period AND b.known_month = p.month_before AND b.customer = s.customer
+JOIN states f ON f.period = p.period AND f.known_month = p.last_month AND f.customer = s.customer
+JOIN total t ON t.period = p.period AND t.known_month = p.last_month
+GROUP BY p.period, p.known_month
+"""

@@ -96,9 +96,18 @@ DELIVERY_SCHEMA = T.StructType(
     ]
 )
 
+CLOSURE_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("closed_on", T.DateType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "merchant_months": LEDGER_SCHEMA,
     "category_groups": CATEGORY_SCHEMA,
     "segment_assignments": ASSIGNMENT_SCHEMA,
     "ledger_deliveries": DELIVERY_SCHEMA,
+    "account_closures": CLOSURE_SCHEMA,
 }

@@ -43,3 +43,7 @@ def segment_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_deliveries")
+
+
+def account_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "account_closures")

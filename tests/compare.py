@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["merchant_months", "category_groups", "segment_assignments", "ledger_deliveries"]
+TABLES = ["merchant_months", "category_groups", "segment_assignments", "ledger_deliveries", "account_closures"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

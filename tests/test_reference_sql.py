@@ -2,7 +2,7 @@
 
 import pytest
 
-from segmint.plans import enrich, features, ledger_jobs, reports
+from segmint.plans import closures, enrich, features, ledger_jobs, month_close, reports
 from segmint.plans import reference_sql as R
 
 from .compare import assert_same_rows, duck
@@ -45,6 +45,9 @@ CASES = {
     "top_categories_per_segment": (reports.top_categories_per_segment, R.TOP_CATEGORIES_PER_SEGMENT_SQL),
     "status_transitions": (reports.status_transitions, R.STATUS_TRANSITIONS_SQL),
     "monthly_active_customers": (reports.monthly_active_customers, R.MONTHLY_ACTIVE_CUSTOMERS_SQL),
+    "closure_churn": (closures.closure_churn, R.CLOSURE_CHURN_SQL),
+    "customer_survival": (closures.customer_survival, R.CUSTOMER_SURVIVAL_SQL),
+    "month_close_history": (month_close.month_close_history, R.MONTH_CLOSE_HISTORY_SQL),
     "ticket_profile_by_segment": (reports.ticket_profile_by_segment, R.TICKET_PROFILE_BY_SEGMENT_SQL),
 }
 
