@@ -14,7 +14,7 @@ from segmint.functions.columns import activity_status, average_ticket
 from segmint.sources import tables
 from segmint.sources.ledger import current_ledger
 from segmint.sources.runs import published_run
-from segmint.sources.workspace import materialize, table_location
+from segmint.sources.workspace import new_version
 
 MAX_LOOKUP_ROWS = 1_000_000
 
@@ -112,6 +112,4 @@ def enriched_ledger(spark: SparkSession, data_dir: str, run_id: int | None = Non
 def enrich_ledger(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Build the enriched ledger and publish it partitioned by period; return the table."""
     e = enriched_ledger(spark, data_dir, run_id)
-    path = table_location(spark, data_dir, "enriched_ledger")
-    out = materialize(e, spark, path, ["period"])
-    return out.select(*ENRICHED_COLUMNS)
+    return new_version(e, data_dir, "enriched_ledger", ["period"]).select(*ENRICHED_COLUMNS)

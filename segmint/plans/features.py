@@ -9,8 +9,6 @@ z-scoring itself is a narrow projection with no join.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +18,7 @@ from segmint.operators.quantiles import approx_summary, six_number_summary
 from segmint.schema import LEDGER_SCHEMA, MEASURES, TOTAL_COLUMNS, Z_COLUMNS
 from segmint.sources import tables
 from segmint.sources.ledger import current_ledger
-from segmint.sources.workspace import materialize, table_location, written_copy
+from segmint.sources.workspace import new_version, written_copy
 
 SUMMARY_COLUMNS = ["column", "min", "q1", "median", "mean", "q3", "max", "missing"]
 
@@ -75,9 +73,8 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Each call writes a version of its own, so results that still read an earlier
     one stay valid.
     """
-    path = f"{table_location(spark, data_dir, 'features')}/{uuid.uuid4().hex}"
     feats = feature_frame(spark, data_dir).repartition("customer_id")
-    return materialize(feats, spark, path).select("customer_id", *Z_COLUMNS)
+    return new_version(feats, data_dir, "features").select("customer_id", *Z_COLUMNS)
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from segmint.schema import LEDGER_COLUMNS, MEASURES
 from segmint.sources import tables
 from segmint.sources.ledger import current_ledger, validated_rows, with_trimmed_ids
 from segmint.sources.sinks import overwrite_partitions, upsert_current_ledger
-from segmint.sources.workspace import materialize, table_location
+from segmint.sources.workspace import new_version, table_location
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -43,8 +43,7 @@ def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     after a stop leaves the same tables.
     """
     checked = validated_rows(tables.merchant_months(spark, data_dir))
-    path = table_location(spark, data_dir, "ledger_validated")
-    out = materialize(checked, spark, path)
+    out = new_version(checked, data_dir, "ledger_validated")
     accepted = out.where(F.col("problem").isNull()).select(*LEDGER_COLUMNS)
     accepted.write.mode("overwrite").partitionBy("period").parquet(
         table_location(spark, data_dir, "ledger_accepted")

@@ -27,7 +27,7 @@ from segmint.operators import kmeans as km
 from segmint.schema import Z_COLUMNS
 from segmint.sources import tables
 from segmint.sources.ledger import current_ledger
-from segmint.sources.workspace import materialize, table_location
+from segmint.sources.workspace import new_version, table_location
 
 MARKER = "_PUBLISHED"
 
@@ -117,7 +117,7 @@ def report_tables_publish(spark: SparkSession, data_dir: str, run_id=None, exclu
         run_id = latest_runs(tables.segment_assignments(spark, data_dir), 1)[0]
     ledger = current_ledger(tables.merchant_months(spark, data_dir))
     e = enrich(ledger, labels_for(spark, data_dir, run_id), tables.category_groups(spark, data_dir))
-    e = materialize(e, spark, table_location(spark, data_dir, f"enriched_run={run_id}"), ["period"])
+    e = new_version(e, data_dir, f"enriched_run={run_id}", ["period"])
     root = table_location(spark, data_dir, f"reports/run_id={run_id}")
     return publish_reports(spark, report_set(e.select(*ENRICHED_COLUMNS), exclude), root)
 
@@ -129,9 +129,9 @@ def segmentation_study(
     points = _points(features_table(spark, data_dir))
     centres = fit_multistart(points, k, starts, seed)
     labels = number_by_size(km.label(points, Z_COLUMNS, centres, range(k))).select("customer_id", "segment")
-    labels = materialize(labels, spark, table_location(spark, data_dir, "study_labels"))
+    labels = new_version(labels, data_dir, "study_labels")
     ledger = current_ledger(tables.merchant_months(spark, data_dir))
     e = enrich(ledger, labels, tables.category_groups(spark, data_dir))
-    e = materialize(e, spark, table_location(spark, data_dir, "study_enriched"), ["period"])
+    e = new_version(e, data_dir, "study_enriched", ["period"])
     reports = {"segment_labels": labels, **report_set(e.select(*ENRICHED_COLUMNS), exclude)}
     return publish_reports(spark, reports, table_location(spark, data_dir, "study_reports"))

@@ -56,6 +56,15 @@ def materialize(df: DataFrame, spark: SparkSession, path: str, partition_by=None
     return spark.read.parquet(path)
 
 
+def new_version(df: DataFrame, data_dir: str, table: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as a version of its own of a published ``table`` and return it read back.
+
+    Results that still read an earlier version stay valid.
+    """
+    spark = df.sparkSession
+    return materialize(df, spark, f"{table_location(spark, data_dir, table)}/{uuid.uuid4().hex}", partition_by)
+
+
 def new_folder(spark: SparkSession) -> str:
     """A path under the shared folder that no other job uses."""
     return f"{shared_root(spark)}/segmint/intermediate/{uuid.uuid4().hex}"
