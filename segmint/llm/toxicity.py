@@ -39,6 +39,10 @@ EVEN_EVIDENCE = 7.0
 FIT_EVERY = 5
 #: Words before and after a find that its weight depends on.
 WINDOW = 6
+#: Uses of terms that a task collects before it hands them on, apart from those of its last text.
+USES_AT_ONCE = 100_000
+#: Words whose weight a task remembers before it starts anew, apart from those of its last text.
+WORDS_REMEMBERED = 100_000
 
 WORD = re.compile(r"\w+")
 #: Opening and closing marks that belong together.  As most marks can be either, or an apostrophe, they open at the
@@ -164,9 +168,13 @@ def text_score(text: str | None, trie: LexiconTrie, seen: dict[str, float]) -> f
 
 
 def _uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every word with the word before it, every word beginning with its word: term, stem, beside, toxic."""
+    """Every word with the word before it, every word beginning with its word: term, stem, beside, toxic.
+
+    A use can come more than once.
+    """
+    columns = ["term", "stem", "beside", "toxic"]
+    uses = set()
     for batch in batches:
-        uses = set()
         for text, toxic in zip(batch["text"], batch["toxic"]):
             before = 0
             for word in WORD.findall((text or "").lower()):
@@ -176,7 +184,11 @@ def _uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if len(word) > n:
                         uses.add((word[:n], True, own, toxic))
                 before = own
-        yield pd.DataFrame(list(uses), columns=["term", "stem", "beside", "toxic"])
+            if len(uses) >= USES_AT_ONCE:
+                yield pd.DataFrame(list(uses), columns=columns)
+                uses = set()
+    if uses:
+        yield pd.DataFrame(list(uses), columns=columns)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", size: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -278,9 +290,12 @@ def with_toxicity(docs: DataFrame, trie: LexiconTrie, text_column: str = "text",
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         seen: dict[str, float] = {}
         for batch in texts:
-            if len(seen) > 500_000:
-                seen.clear()
-            yield pd.Series([text_score(t, trie, seen) for t in batch], dtype="float64")
+            scores = []
+            for text in batch:
+                if len(seen) > WORDS_REMEMBERED:
+                    seen.clear()
+                scores.append(text_score(text, trie, seen))
+            yield pd.Series(scores, dtype="float64")
 
     return docs.select(*names, score(F.col(text_column)).alias("toxicity"))
 

@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def test_one_well_proven_term_decides(spark):
     assert score("the path") == score("fine") == 0
 
 
+def test_uses_of_terms_are_handed_on_in_small_parts(monkeypatch):
+    # Made-up texts for the test, all in one batch.
+    texts = pd.DataFrame({"text": [f"word{i} other{i} third{i}" for i in range(200)], "toxic": 0})
+    whole = pd.concat(toxicity._uses(iter([texts])))
+    monkeypatch.setattr(toxicity, "USES_AT_ONCE", 50)
+    parts = list(toxicity._uses(iter([texts])))
+    assert max(map(len, parts)) < 80
+    assert set(pd.concat(parts).itertuples(index=False, name=None)) == set(whole.itertuples(index=False, name=None))
+
+
 def test_odd_rows_get_a_toxicity(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (None, "", None), (2, "moron " * 50_000, 1.0)], "doc_id long, text string, toxicity double")
     scores = [r["toxicity"] for r in toxicity.with_toxicity(docs, toxicity.LexiconTrie([("moron", False, 5.0)])).collect()]
