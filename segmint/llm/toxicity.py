@@ -64,6 +64,11 @@ QUOTATIONS = [re.compile(_quotation(*marks)) for marks in _MARKS]
 REPORTING = frozenset("said says called calling quote quoted quotes wrote word term insult slur dit mot sagte wort dijo palabra".split())
 
 
+def _shortened(word: str) -> list[str]:
+    """``word`` and every word that leaving out one of its letters gives."""
+    return [word, *(word[:i] + word[i + 1 :] for i in range(len(word)))]
+
+
 class LexiconTrie:
     """Abusive terms as a trie that a Levenshtein automaton walks."""
 
@@ -89,6 +94,8 @@ class LexiconTrie:
         # One edit leaves the first or the last two letters as they are.
         self.openings = {w[:2] for w in fuzzy}
         self.closings = {w[-2:] for w in fuzzy}
+        # Words one edit apart are equal once each lacks a letter or none, so only such words walk the trie.
+        self.shortened = {near for w in fuzzy for near in _shortened(w)}
         self.lengths = range(min(map(len, fuzzy), default=0) - 1, max(map(len, fuzzy), default=-2) + 2)
 
     def weight(self, word: str) -> float:
@@ -97,7 +104,8 @@ class LexiconTrie:
         if exact:
             return exact
         if len(word) in self.lengths and (word[:2] in self.openings or word[-2:] in self.closings) and word not in self.known:
-            return 0.8 * self.words.get(self.within_one_edit(word), 0.0)
+            if not self.shortened.isdisjoint(_shortened(word)):
+                return 0.8 * self.words.get(self.within_one_edit(word), 0.0)
         return 0.0
 
     def within_one_edit(self, word: str) -> str | None:

@@ -33,6 +33,16 @@ def test_misspelled_terms_and_citations():
     assert score('he said "you moron, you clown" to them') < 0.1
 
 
+def test_only_words_near_a_term_walk_the_trie(monkeypatch):
+    trie = toxicity.LexiconTrie([("moron", False, 5.0), ("clowns", False, 5.0)])
+    walk, walked = trie.within_one_edit, []
+    monkeypatch.setattr(trie, "within_one_edit", lambda word: walked.append(word) or walk(word))
+    near = ["moro", "mooron", "moton", "xmoron", "clown", "clawns", "clownss"]
+    assert all(trie.weight(word) == 4.0 for word in near)
+    assert not any(trie.weight(word) for word in ["motor", "mostly", "button", "clothes", "towns", "more"])
+    assert walked == near
+
+
 def test_apostrophes_are_no_quotation_marks():
     trie = toxicity.LexiconTrie([("moron", False, 5.0), ("clown", False, 5.0)])
     # Made-up abuse for the test.
