@@ -60,6 +60,24 @@ def test_upsert_any_order_and_replay(spark):
     assert _rows(out) == expected
 
 
+def test_a_slice_too_large_for_one_task_is_divided(spark):
+    # Made-up deliveries of one month.
+    rows = [_row(str(i), dt.date(2016, 10, 1), f"{i}.00", f"{i}.xlsx", i, dt.datetime(2016, 11, 5)) for i in range(4000)]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        for _ in range(2):  # the first write, then an upsert
+            out = upsert_current_ledger(spark, spark.createDataFrame(rows, LEDGER_SCHEMA), path, buckets=1)
+            files = os.listdir(os.path.join(path, "period=2016-10-01", "bucket=0"))
+            assert sum(name.endswith(".parquet") for name in files) > 1
+            assert out.count() == out.select("customer_id").distinct().count() == 4000
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+
+
 def test_partition_overwrite_leaves_other_months(spark):
     d = current_ledger(_deliveries(spark))
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "published")
